@@ -179,16 +179,25 @@ FIELD_RULES: dict[int, Callable[[Column], Column]] = {
 }
 
 
+def drop_marker(ans: Column) -> Column:
+    """NULL for an answer equal to the invalid marker, else the answer."""
+    return F.nullif(ans, F.lit(INVALID_MARKER))
+
+
 def apply_field_rules(
-    col: Column, ans: Column, rules: dict[int, Callable[[Column], Column]] | None = None
+    col: Column,
+    ans: Column,
+    rules: dict[int, Callable[[Column], Column]] | None = None,
+    check_marker: bool = True,
 ) -> Column:
     """Rewrite ``ans`` with the rule chosen by ``col``; other codes keep it.
 
-    The result is NULL when the rule rejects the answer or it equals the marker.
+    The result is NULL when the rule rejects the answer, and, with
+    ``check_marker``, when it equals the invalid marker.
     """
     rules = FIELD_RULES if rules is None else rules
     chain = None
     for code, rule in rules.items():
         chain = F.when(col == code, rule(ans)) if chain is None else chain.when(col == code, rule(ans))
     out = ans if chain is None else chain.otherwise(ans)
-    return F.when(out != INVALID_MARKER, out)
+    return drop_marker(out) if check_marker else out

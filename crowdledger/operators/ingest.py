@@ -85,16 +85,26 @@ def clean_submissions(
 ) -> DataFrame:
     """The submissions table: accepted rows, typed keys, normalized and field-checked
     answers (NULL = invalid) and wall-clock times. ``txn_no`` is the export's
-    ``seq``, so "latest" means latest in export order."""
+    ``seq``, so "latest" means latest in export order.
+
+    The work is split into three projections so each rule reads the normalized
+    answer as a column: the optimizer keeps projections apart when merging them
+    would repeat an expensive expression, which keeps generated code compact.
+    """
     original = cleaning.original_answer(F.col("ans"))
-    normalized = cleaning.normalize_answer(original)
-    col = _trim_spaces(F.col("col")).cast("long")
-    return accepted_rows(raw).select(
+    staged = accepted_rows(raw).select(
         *_typed_keys(),
-        cleaning.apply_field_rules(col, normalized, rules).alias("ans"),
         original.alias("original_ans"),
         _trim_spaces(F.col("user_id")).cast("long").alias("user_id"),
         epoch_text_to_time(F.col("time"), tz).alias("time"),
+    ).withColumn("_norm", cleaning.normalize_answer(F.col("original_ans")))
+    ruled = staged.withColumn("_ruled", cleaning.apply_field_rules(F.col("col"), F.col("_norm"), rules, check_marker=False))
+    return ruled.select(
+        *SUBMISSION_COLUMNS[:4],
+        cleaning.drop_marker(F.col("_ruled")).alias("ans"),
+        "original_ans",
+        "user_id",
+        "time",
     )
 
 

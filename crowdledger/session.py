@@ -8,6 +8,9 @@ machine-local folder by itself.
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "crowdledger.output.root"
@@ -34,13 +37,23 @@ def build_session(master: str | None = None, app_name: str = "crowdledger", conf
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; an error when none is configured."""
-    path = spark.sparkContext.getCheckpointDir()
+    """The session's reliable checkpoint folder.
+
+    Taken from the context, else from ``spark.checkpoint.dir``. Only a local-mode
+    session with neither gets a fresh scratch folder of its own; on a cluster an
+    unset folder is an error, since a machine-local folder would not survive the
+    loss of an executor.
+    """
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         conf_path = spark.conf.get("spark.checkpoint.dir", None)
         if conf_path:
-            spark.sparkContext.setCheckpointDir(conf_path)
-            path = spark.sparkContext.getCheckpointDir()
+            sc.setCheckpointDir(conf_path)
+            path = sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        sc.setCheckpointDir(os.path.join(tempfile.mkdtemp(prefix="crowdledger-"), "checkpoints"))
+        path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError(
             "No checkpoint folder: set spark.checkpoint.dir to shared storage "

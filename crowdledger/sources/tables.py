@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from crowdledger import schemas
 
@@ -40,7 +41,7 @@ def read_submission_csv(spark: SparkSession, path: str, multiline: bool = False)
     Rows that do not have six fields land in ``_corrupt_record``. Set
     ``multiline`` for answers with embedded newlines; that makes files unsplittable.
     """
-    schema = schemas.SUBMISSION_CSV.add("_corrupt_record", "string")
+    schema = StructType(list(schemas.SUBMISSION_CSV.fields) + [StructField("_corrupt_record", StringType())])
     df = (
         spark.read.schema(schema)
         .option("header", True)
