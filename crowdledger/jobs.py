@@ -52,11 +52,18 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned submissions, checkpointed: validation and voting read them in
+    several branches, and the checkpoint keeps cleaning to one pass."""
+    return ingest.clean_submissions(_raw(spark, data_dir)).checkpoint(eager=True)
+
+
+def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned submissions as a lazy plan, for jobs that read them once."""
     return ingest.clean_submissions(_raw(spark, data_dir))
 
 
 def _page_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dimensions.build_pages(_catalog(spark, data_dir))
+    return dimensions.build_pages(_catalog(spark, data_dir)).checkpoint(eager=True)
 
 
 def _context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,47 +115,47 @@ def stamp_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.field_answers(_submissions(spark, data_dir), (2,))
+    return ingest.field_answers(_cleaned(spark, data_dir), (2,))
 
 
 def clean_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.field_answers(_submissions(spark, data_dir), (3,))
+    return ingest.field_answers(_cleaned(spark, data_dir), (3,))
 
 
 def clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.field_answers(_submissions(spark, data_dir), (4,))
+    return ingest.field_answers(_cleaned(spark, data_dir), (4,))
 
 
 def mask_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.field_answers(_submissions(spark, data_dir), (5,))
+    return ingest.field_answers(_cleaned(spark, data_dir), (5,))
 
 
 def clean_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.field_answers(_submissions(spark, data_dir), (6, 7))
+    return ingest.field_answers(_cleaned(spark, data_dir), (6, 7))
 
 
 def clean_cash_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.field_answers(_submissions(spark, data_dir), (8,))
+    return ingest.field_answers(_cleaned(spark, data_dir), (8,))
 
 
 def clean_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.field_answers(_submissions(spark, data_dir), (9,))
+    return ingest.field_answers(_cleaned(spark, data_dir), (9,))
 
 
 def dense_submission_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.dense_submission_numbers(_submissions(spark, data_dir))
+    return ingest.dense_submission_numbers(_cleaned(spark, data_dir))
 
 
 def distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return voting.distinct_cells(_submissions(spark, data_dir))
+    return voting.distinct_cells(_cleaned(spark, data_dir))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.dataset_summary(_submissions(spark, data_dir))
+    return ingest.dataset_summary(_cleaned(spark, data_dir))
 
 
 def dataset_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.dataset_summary_approx(_submissions(spark, data_dir))
+    return ingest.dataset_summary_approx(_cleaned(spark, data_dir))
 
 
 def ingest_transcriptions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,8 +269,8 @@ def plurality_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    validated = _validated(spark, data_dir)
-    return reliability.user_activity(validated, voting.effective_votes(validated))
+    voters = voting.voter_table(_validated(spark, data_dir))
+    return reliability.user_activity_from_voters(voters, voting.votes_from_voters(voters))
 
 
 def user_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

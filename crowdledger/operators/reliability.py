@@ -19,6 +19,17 @@ from crowdledger.schemas import CELL
 def user_activity(submissions: DataFrame, votes: DataFrame) -> DataFrame:
     """Per contributor: all submissions, valid votes and invalid votes (0 if none)."""
     inputs = submissions.groupBy("user_id").agg(F.count(F.lit(1)).alias("input_cnt"))
+    return _activity(inputs, votes)
+
+
+def user_activity_from_voters(voters: DataFrame, votes: DataFrame) -> DataFrame:
+    """``user_activity`` from the per-(cell, contributor) table of
+    ``voting.voter_table``, without reading the submissions again."""
+    inputs = voters.groupBy("user_id").agg(F.sum("n_inputs").cast("long").alias("input_cnt"))
+    return _activity(inputs, votes)
+
+
+def _activity(inputs: DataFrame, votes: DataFrame) -> DataFrame:
     kinds = votes.groupBy("user_id").agg(
         F.count_if(F.col("ans").isNotNull()).alias("valid_input_cnt"),
         F.count_if(F.col("ans").isNull()).alias("odd_input_cnt"),
@@ -78,6 +89,13 @@ def user_work_time(validated: DataFrame) -> DataFrame:
     return span.select("user_id", minutes.alias("work_time"))
 
 
+def user_work_time_from_voters(voters: DataFrame) -> DataFrame:
+    """``user_work_time`` from the per-(cell, contributor) first and last times."""
+    span = voters.groupBy("user_id").agg(F.min("first_time").alias("_first"), F.max("last_time").alias("_last"))
+    minutes = F.timestamp_diff("SECOND", F.col("_first"), F.col("_last")).cast("double") / 60.0
+    return span.select("user_id", minutes.alias("work_time"))
+
+
 def user_profiles(ranked: DataFrame, work_time: DataFrame) -> DataFrame:
     """The published contributor table: counts, accuracy, rank, score, work time."""
     return ranked.join(work_time, "user_id", "inner").select(

@@ -48,24 +48,30 @@ def latest_submissions(validated: DataFrame) -> DataFrame:
     return latest.select(*VOTER, "_v.*").select(*VOTE_COLUMNS)
 
 
-def effective_votes(validated: DataFrame, invalid_votes: bool = True) -> DataFrame:
-    """The votes table: one row per (cell, contributor).
+def voter_table(validated: DataFrame) -> DataFrame:
+    """One row per (cell, contributor) with everything later stages need from the
+    submissions, so they are read once.
 
-    ``ans``, ``txn_no`` and ``time`` come from the latest valid submission when
-    there is one, else from the latest submission (then ``ans`` is NULL: an
-    invalid vote). ``original_ans`` always comes from the latest submission, so it
-    may belong to another submission than ``ans``. With ``invalid_votes=False`` a
-    contributor whose answers on a cell are all invalid has no vote there, and
-    each vote is exactly its latest valid submission.
+    ``_v`` is the latest valid submission (NULL if none), ``_l`` the latest
+    submission; ``n_inputs``, ``first_time`` and ``last_time`` feed contributor
+    activity and work time.
     """
-    if not invalid_votes:
-        return latest_valid_votes(validated)
     valid_order = F.when(F.col("ans").isNotNull(), F.col("txn_no"))
-    both = validated.groupBy(*VOTER).agg(
-        F.max_by(F.struct("ans", "txn_no", "time"), valid_order).alias("_v"),
-        F.max_by(F.struct("ans", "original_ans", "txn_no", "time"), "txn_no").alias("_l"),
+    latest = F.struct("ans", "original_ans", "txn_no", "time")
+    return validated.groupBy(*VOTER).agg(
+        F.max_by(latest, valid_order).alias("_v"),
+        F.max_by(latest, "txn_no").alias("_l"),
+        F.count(F.lit(1)).alias("n_inputs"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
     )
-    return both.select(
+
+
+def votes_from_voters(voters: DataFrame, invalid_votes: bool = True) -> DataFrame:
+    """The votes table from ``voter_table`` rows (see ``effective_votes``)."""
+    if not invalid_votes:
+        return voters.where(F.col("_v").isNotNull()).select(*VOTER, "_v.*").select(*VOTE_COLUMNS)
+    return voters.select(
         *VOTER,
         F.coalesce("_v.ans", "_l.ans").alias("ans"),
         F.col("_l.original_ans").alias("original_ans"),
@@ -74,6 +80,19 @@ def effective_votes(validated: DataFrame, invalid_votes: bool = True) -> DataFra
     )
 
 
+def effective_votes(validated: DataFrame, invalid_votes: bool = True) -> DataFrame:
+    """The votes table: one row per (cell, contributor).
+
+    ``ans``, ``txn_no`` and ``time`` come from the latest valid submission when
+    there is one, else from the latest submission (then ``ans`` is NULL: an
+    invalid vote). ``original_ans`` always comes from the latest submission, so it
+    may belong to another submission than ``ans``. With ``invalid_votes=False`` a
+    contributor whose answers on a cell are all invalid has no vote there, and
+    each vote is exactly its latest valid submission.
+    """
+    return votes_from_voters(voter_table(validated), invalid_votes)
+
+
 def answer_tally(votes: DataFrame) -> DataFrame:
     """Votes per (cell, answer), with invalid votes counted under a NULL answer."""
     return votes.groupBy(*CELL, "ans").agg(F.count(F.lit(1)).alias("cnt"))

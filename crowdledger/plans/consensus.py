@@ -14,12 +14,14 @@ NULL weighted score        ignored  ignored  blocks      can win
 weighted tie               all win  all win  all win     undecided
 =========================  =======  =======  ==========  ==========
 
-Stages and their shuffles: votes are keyed by (cell, contributor); the tally and
-every per-cell figure by cell; contributor tables by contributor. The votes table
-feeds five branches, so it is materialized once (by default a reliable
-checkpoint; the pipeline publishes it as a stored table instead) and every branch
-reads the materialized copy. The contributor table is small and is materialized
-the same way before the tie-break reads it.
+Stages and their shuffles: the submissions are read once, in one aggregation
+keyed by (cell, contributor) that yields each vote plus the contributor's
+submission count and first and last times on that cell. That table feeds the
+tally, grading, activity, work time and tie-break branches, so it is
+materialized once (a reliable checkpoint by default) and every branch reads the
+stored copy. The tally and every per-cell figure are keyed by cell, contributor
+tables by contributor. The contributor table is small and is materialized the
+same way before the tie-break reads it.
 """
 
 from __future__ import annotations
@@ -79,8 +81,9 @@ def consensus(
     """Run the voting job under ``profile``.
 
     ``materialize(df, name)`` stores an intermediate that several branches read
-    (``votes``, ``user_info``) and returns the stored copy; pass ``None`` to keep
-    the whole job one lazy plan.
+    (``voters``, the per-(cell, contributor) table behind the votes, and
+    ``user_info``) and returns the stored copy; pass ``None`` to keep the whole
+    job one lazy plan.
     """
     prof = PROFILES[profile] if isinstance(profile, str) else profile
     store = materialize or (lambda df, name: df)
@@ -92,15 +95,17 @@ def consensus(
     else:
         validated = submissions.select(*validation.SUBMISSION_COLUMNS)
 
-    votes = store(voting.effective_votes(validated, invalid_votes=prof.invalid_votes), "votes")
+    # The only pass over the submissions: one row per (cell, contributor).
+    voters = store(voting.voter_table(validated), "voters")
+    votes = voting.votes_from_voters(voters, invalid_votes=prof.invalid_votes)
     tally = voting.answer_tally(votes)
     summary = voting.cell_summary(tally, min_votes=prof.min_votes)
     winners = voting.plurality_winners(summary)
 
-    activity = reliability.user_activity(validated, votes)
+    activity = reliability.user_activity_from_voters(voters, votes)
     accuracy = reliability.user_accuracy(activity, reliability.correct_counts(votes, winners))
     profiles = reliability.user_profiles(
-        reliability.rank_users(accuracy), reliability.user_work_time(validated)
+        reliability.rank_users(accuracy), reliability.user_work_time_from_voters(voters)
     )
     user_info = store(profiles, "user_info")
 

@@ -127,10 +127,9 @@ def publish_consensus(
 ) -> ConsensusResult:
     """Run the voting job, replace the votes, user_info and cells tables, and
     export cells, votes, contributors, the re-entry queue and the histogram."""
-    result = consensus(
-        submissions, page_dim, profile=profile,
-        materialize=lambda df, name: sinks.publish_table(df, f"{root}/{name}"),
-    )
+    result = consensus(submissions, page_dim, profile=profile)
+    result.votes = sinks.publish_table(result.votes, f"{root}/votes", sort_within=["page", "row", "col"])
+    result.user_info = sinks.publish_table(result.user_info, f"{root}/user_info")
     result.cells = sinks.publish_table(result.cells, f"{root}/cells", sort_within=["page", "row", "col"])
     exports = f"{root}/exports"
     sinks.export_csv(result.cells, f"{exports}/cells", single_file=False)

@@ -94,6 +94,10 @@ def export_ledger(ledger: DataFrame, path: str) -> DataFrame:
     return rows
 
 
+# Stands for NULL while parsing; no exported text holds this control sequence.
+READ_NULL_MARKER = "\u0000\u0001null"
+
+
 def read_ledger_export(spark: SparkSession, path: str) -> DataFrame:
     """Read a ledger export back into typed rows.
 
@@ -108,6 +112,10 @@ def read_ledger_export(spark: SparkSession, path: str) -> DataFrame:
         .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("mode", "PERMISSIVE")
+        # The parser reports an unquoted empty field as the null marker and a
+        # quoted one as the empty value, so only unquoted empties become NULL.
+        .option("nullValue", READ_NULL_MARKER)
+        .option("emptyValue", "")
         .csv(path)
     )
     return df.select(

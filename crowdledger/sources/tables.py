@@ -12,9 +12,28 @@ from pyspark.sql.types import StringType, StructField, StructType
 from crowdledger import schemas
 
 
-def read_transcriptions(spark: SparkSession, path: str) -> DataFrame:
-    """The transcription export as stored (Parquet), with its declared text schema."""
-    return spark.read.schema(schemas.TRANSCRIPTIONS).parquet(path)
+def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
+    """Spread rows over at least ``min_partitions`` tasks (default: the session's
+    parallelism) when the scan yields fewer, e.g. one large row group.
+
+    Cleaning is CPU-bound per row, so a scan of a few splits would leave most cores
+    idle. A large input already has many splits and is returned unchanged, with
+    no extra shuffle.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    # Hashing a key (every column by default) needs no sort to make the split
+    # repeatable, unlike a round-robin split.
+    return df.repartition(wanted, *([key] if key else df.columns))
+
+
+def read_transcriptions(spark: SparkSession, path: str, spread_rows: bool = True) -> DataFrame:
+    """The transcription export as stored (Parquet), with its declared text schema,
+    spread over the session's parallelism when the files give too few splits."""
+    df = spark.read.schema(schemas.TRANSCRIPTIONS).parquet(path)
+    return spread(df, key="seq") if spread_rows else df
 
 
 def read_page_catalog_table(spark: SparkSession, path: str) -> DataFrame:

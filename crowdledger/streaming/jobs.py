@@ -109,8 +109,8 @@ def stream_user_activity(
     path = f"{root}/user_activity"
 
     def recount(session: SparkSession) -> None:
-        validated = validation.validate(stored_submissions(session, root), page_dim)
-        activity = reliability.user_activity(validated, voting.effective_votes(validated))
+        voters = voting.voter_table(validation.validate(stored_submissions(session, root), page_dim))
+        activity = reliability.user_activity_from_voters(voters, voting.votes_from_voters(voters))
         activity.write.mode("overwrite").parquet(path)
 
     run_stream(spark, source_path, root, after_batch=recount, files_per_batch=files_per_batch, name="activity")
