@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crowdledger import schemas
+from crowdledger.sources.sinks import READ_NULL_MARKER
 
 
 def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
@@ -70,6 +71,9 @@ def read_submission_csv(spark: SparkSession, path: str, multiline: bool = False)
         .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # Only an unquoted empty field is NULL; a quoted one stays a blank string.
+        .option("nullValue", READ_NULL_MARKER)
+        .option("emptyValue", "")
         .csv(path)
     )
     return df.select(
