@@ -54,13 +54,14 @@ def voter_table(validated: DataFrame) -> DataFrame:
 
     ``_v`` is the latest valid submission (NULL if none), ``_l`` the latest
     submission; ``n_inputs``, ``first_time`` and ``last_time`` feed contributor
-    activity and work time.
+    activity and work time. "Latest" is the largest struct led by ``txn_no``,
+    which is unique, so a plain ``max`` picks the row and aggregates partially
+    before the shuffle.
     """
-    valid_order = F.when(F.col("ans").isNotNull(), F.col("txn_no"))
-    latest = F.struct("ans", "original_ans", "txn_no", "time")
+    latest = F.struct("txn_no", "ans", "original_ans", "time")
     return validated.groupBy(*VOTER).agg(
-        F.max_by(latest, valid_order).alias("_v"),
-        F.max_by(latest, "txn_no").alias("_l"),
+        F.max(F.when(F.col("ans").isNotNull(), latest)).alias("_v"),
+        F.max(latest).alias("_l"),
         F.count(F.lit(1)).alias("n_inputs"),
         F.min("time").alias("first_time"),
         F.max("time").alias("last_time"),
@@ -70,7 +71,9 @@ def voter_table(validated: DataFrame) -> DataFrame:
 def votes_from_voters(voters: DataFrame, invalid_votes: bool = True) -> DataFrame:
     """The votes table from ``voter_table`` rows (see ``effective_votes``)."""
     if not invalid_votes:
-        return voters.where(F.col("_v").isNotNull()).select(*VOTER, "_v.*").select(*VOTE_COLUMNS)
+        return voters.where(F.col("_v").isNotNull()).select(
+            *VOTER, "_v.ans", "_v.original_ans", "_v.txn_no", "_v.time"
+        )
     return voters.select(
         *VOTER,
         F.coalesce("_v.ans", "_l.ans").alias("ans"),

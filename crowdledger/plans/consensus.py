@@ -81,9 +81,9 @@ def consensus(
     """Run the voting job under ``profile``.
 
     ``materialize(df, name)`` stores an intermediate that several branches read
-    (``voters``, the per-(cell, contributor) table behind the votes, and
-    ``user_info``) and returns the stored copy; pass ``None`` to keep the whole
-    job one lazy plan.
+    (``voters``, the per-(cell, contributor) table behind the votes; ``summary``,
+    one row per cell; ``user_info``) and returns the stored copy; pass ``None``
+    to keep the whole job one lazy plan.
     """
     prof = PROFILES[profile] if isinstance(profile, str) else profile
     store = materialize or (lambda df, name: df)
@@ -99,7 +99,8 @@ def consensus(
     voters = store(voting.voter_table(validated), "voters")
     votes = voting.votes_from_voters(voters, invalid_votes=prof.invalid_votes)
     tally = voting.answer_tally(votes)
-    summary = voting.cell_summary(tally, min_votes=prof.min_votes)
+    # One row per cell; read by the decisions and by the undecided-vote filter.
+    summary = store(voting.cell_summary(tally, min_votes=prof.min_votes), "summary")
     winners = voting.plurality_winners(summary)
 
     activity = reliability.user_activity_from_voters(voters, votes)
