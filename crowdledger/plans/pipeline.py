@@ -93,17 +93,20 @@ def ingest_transcriptions(spark: SparkSession, raw: DataFrame, root: str, batch:
 def merge_late_export(spark: SparkSession, late_raw: DataFrame, root: str, batch: str = "late") -> DataFrame:
     """Upsert a later export into the stored submissions.
 
-    Rows whose ``seq`` another batch already holds change nothing, and rows
-    repeated inside the later export count once. The batch is written whole, so
-    merging the same export again, or after a stop part-way, gives the same table.
+    A row of the later export is new only when no other batch holds its ``seq``,
+    loaded or quarantined; rows repeated inside it count once (should two rows
+    share a ``seq`` but differ, the smallest by content is kept, so the result
+    never depends on task order). The batch is written whole, so merging the same
+    export again, or after a stop part-way, gives the same table.
     """
-    once = late_raw.dropDuplicates(["seq"])
+    content = [c for c in late_raw.columns if c != "seq"]
+    once = late_raw.groupBy("seq").agg(F.min(F.struct(*content)).alias("_row")).select("seq", "_row.*")
     stored = read_batches(spark, f"{root}/submissions", submissions_schema(), exclude=batch)
     rejected_before = read_batches(spark, f"{root}/quarantine", quarantine_schema(), exclude=batch)
-    fresh_rows = ingest.clean_submissions(once).join(stored.select("txn_no"), "txn_no", "left_anti")
-    fresh_rejects = ingest.quarantine_rows(once).join(rejected_before.select("seq"), "seq", "left_anti")
-    write_batch(fresh_rejects, f"{root}/quarantine", batch)
-    write_batch(fresh_rows.sortWithinPartitions("page", "row", "col"), f"{root}/submissions", batch)
+    known = stored.select(F.col("txn_no").alias("seq")).unionByName(rejected_before.select("seq"))
+    new = once.join(known, "seq", "left_anti")
+    write_batch(ingest.quarantine_rows(new), f"{root}/quarantine", batch)
+    write_batch(ingest.clean_submissions(new).sortWithinPartitions("page", "row", "col"), f"{root}/submissions", batch)
     return read_batches(spark, f"{root}/submissions", submissions_schema())
 
 
