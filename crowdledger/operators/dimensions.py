@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdledger.functions import titles
-from crowdledger.operators.numbering import dense_number
+from crowdledger.operators.numbering import running_total
 from crowdledger.sources.tables import first_listings
 
 SHORT_KEY = ["account1", "term", "position1"]
@@ -59,44 +59,55 @@ def _titles_with_keys(accounts: DataFrame) -> DataFrame:
 
 
 def _creators(keyed: DataFrame) -> DataFrame:
-    """Titles that create a candidate, with their ``pos``."""
+    """Matched titles with ``_creates``: whether the title creates a candidate."""
     # Full keys only compare among full-key titles; short keys among all titles.
     first_full = Window.partitionBy("_full", *FULL_KEY).orderBy("pos")
     first_short = Window.partitionBy(*SHORT_KEY).orderBy("pos")
-    full_rank = F.row_number().over(first_full)
-    short_rank = F.row_number().over(first_short)
-    ranked = keyed.withColumn("_fr", full_rank).withColumn("_sr", short_rank)
-    creates = F.when(F.col("_full"), F.col("_fr") == 1).otherwise(F.col("_sr") == 1)
-    return ranked.where(creates).drop("_fr", "_sr")
+    creates = F.when(F.col("_full"), F.row_number().over(first_full) == 1).otherwise(
+        F.row_number().over(first_short) == 1
+    )
+    return keyed.withColumn("_creates", creates)
+
+
+def _numbered_titles(accounts: DataFrame) -> DataFrame:
+    """Every distinct-id title with ``page_no`` (by ``pos``) and, for titles that
+    create a candidate, ``_own`` = its candidate number; one bucketing pass
+    numbers both."""
+    flagged = accounts.join(
+        _creators(_titles_with_keys(accounts)).select("id", "_full", "_creates"), "id", "left"
+    ).withColumn("_c", F.coalesce(F.col("_creates"), F.lit(False)).cast("long")).withColumn("_one", F.lit(1))
+    placed = running_total(flagged, ["pos"], ["_one", "_c"], ["_pages_before", "_cands_before"])
+    return placed.select(
+        *accounts.columns,
+        F.coalesce(F.col("_full"), F.lit(False)).alias("_full"),
+        (F.col("_pages_before") + 1).alias("page_no"),
+        F.when(F.col("_c") == 1, F.col("_cands_before") + 1).cast("int").alias("_own"),
+    )
 
 
 def build_candidates(catalog: DataFrame) -> DataFrame:
     """The numbered candidate list, one row per candidate."""
-    return _candidates_with_creators(extract_accounts(catalog)).select(
-        "candidate_no", "account1", "account2", "position1", "position2", "term"
-    )
+    return _candidate_rows(_numbered_titles(extract_accounts(catalog)))
 
 
-def _candidates_with_creators(accounts: DataFrame) -> DataFrame:
-    creators = _creators(_titles_with_keys(accounts))
-    numbered = dense_number(creators, ["pos"], "candidate_no")
-    return numbered.withColumn("candidate_no", F.col("candidate_no").cast("int"))
+def _candidate_rows(numbered: DataFrame) -> DataFrame:
+    return numbered.where(F.col("_own").isNotNull()).select(
+        F.col("_own").alias("candidate_no"), "account1", "account2", "position1", "position2", "term"
+    )
 
 
-def link_candidates(accounts: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
-    """``(id, candidate_no)`` for every matched title.
+def link_candidates(numbered: DataFrame) -> DataFrame:
+    """``(id, candidate_no)`` for every matched title of ``_numbered_titles``.
 
     The short-key link is a running maximum of candidate numbers over titles of
     the same short key in ``pos`` order; a full-key title joins its own candidate.
     """
-    keyed = _titles_with_keys(accounts)
-    created = candidates if candidates is not None else _candidates_with_creators(accounts)
-    creator_no = created.select("id", F.col("candidate_no").alias("_own"))
-    full_no = created.where(F.col("_full")).select(*FULL_KEY, F.col("candidate_no").alias("_full_no"))
-    with_own = keyed.join(creator_no, "id", "left")
+    keyed = numbered.where(F.col("term").isNotNull())
+    full_no = keyed.where(F.col("_full") & F.col("_own").isNotNull()).select(
+        *FULL_KEY, F.col("_own").alias("_full_no")
+    )
     running = Window.partitionBy(*SHORT_KEY).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    short_no = F.max("_own").over(running)
-    linked = with_own.withColumn("_short_no", short_no).join(full_no, FULL_KEY, "left")
+    linked = keyed.withColumn("_short_no", F.max("_own").over(running)).join(full_no, FULL_KEY, "left")
     return linked.select(
         "id",
         F.when(F.col("_full"), F.col("_full_no")).otherwise(F.col("_short_no")).cast("int").alias("candidate_no"),
@@ -107,12 +118,11 @@ def build_page_dimension(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(page_dim, candidates): one page row per distinct catalog id, numbered by
     ``pos``, with period, category and candidate; plus the candidate list."""
     first = first_listings(catalog)
-    accounts = extract_accounts(catalog)
-    created = _candidates_with_creators(accounts)
-    links = link_candidates(accounts, created)
+    numbered = _numbered_titles(extract_accounts(catalog)).checkpoint(eager=True)
+    links = link_candidates(numbered)
     start, end = titles.period_bounds(F.col("file"))
     base = first.select(
-        "pos", "id", "page", "pic_url", "pic_width", "pic_height",
+        "id", "page", "pic_url", "pic_width", "pic_height",
         F.when(F.col("reverse"), 1).otherwise(0).cast("int").alias("reverse"),
         "tables_api_url",
         start.alias("from_txndt"),
@@ -120,13 +130,15 @@ def build_page_dimension(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         titles.page_category(F.col("file")).alias("txn_code"),
         titles.normalized_account(F.col("file")).alias("file"),
     )
-    numbered = dense_number(base, ["pos"], "page_no")
-    page_dim = numbered.join(links, "id", "left").select(
-        "page_no", "id", "file", "page", "pic_url", "pic_width", "pic_height", "reverse",
-        "tables_api_url", "from_txndt", "to_txndt", "txn_code", "candidate_no",
+    page_dim = (
+        base.join(numbered.select("id", "page_no"), "id")
+        .join(links, "id", "left")
+        .select(
+            "page_no", "id", "file", "page", "pic_url", "pic_width", "pic_height", "reverse",
+            "tables_api_url", "from_txndt", "to_txndt", "txn_code", "candidate_no",
+        )
     )
-    candidates = created.select("candidate_no", "account1", "account2", "position1", "position2", "term")
-    return page_dim, candidates
+    return page_dim, _candidate_rows(numbered)
 
 
 def build_pages(catalog: DataFrame) -> DataFrame:

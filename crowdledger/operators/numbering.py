@@ -33,19 +33,19 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 _TOTAL = "_nb_total"
 
 
-def _offsets(bucketed: DataFrame, value: Column) -> DataFrame:
-    """Per bucket: the exclusive running total of ``value`` and the grand total.
+def _offsets(bucketed: DataFrame, values: list[str]) -> DataFrame:
+    """Per bucket and value: the exclusive running total and the grand total.
 
     One row per bucket, so the unpartitioned window here is bounded by the bucket
     count."""
-    sizes = bucketed.groupBy(_BUCKET).agg(F.sum(value).alias(_SIZE))
+    sizes = bucketed.groupBy(_BUCKET).agg(*[F.sum(v).alias(f"{_SIZE}{i}") for i, v in enumerate(values)])
     before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sizes.select(
-        _BUCKET,
-        F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).cast("long").alias(_OFFSET),
-        F.sum(_SIZE).over(everything).cast("long").alias(_TOTAL),
-    )
+    cols = [_BUCKET]
+    for i in range(len(values)):
+        cols.append(F.coalesce(F.sum(f"{_SIZE}{i}").over(before), F.lit(0)).cast("long").alias(f"{_OFFSET}{i}"))
+        cols.append(F.sum(f"{_SIZE}{i}").over(everything).cast("long").alias(f"{_TOTAL}{i}"))
+    return sizes.select(*cols)
 
 
 def dense_number(df: DataFrame, order_cols: list, name: str = "n", buckets: int | None = None) -> DataFrame:
@@ -63,37 +63,47 @@ def dense_number(df: DataFrame, order_cols: list, name: str = "n", buckets: int
         .withColumn(_LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_BUCKET).cast("long"), 33))
         .checkpoint(eager=True)
     )
-    offsets = _offsets(ordered, F.lit(1))
+    offsets = _offsets(ordered.withColumn("_nb_one", F.lit(1)), ["_nb_one"])
     return (
         ordered.join(F.broadcast(offsets), _BUCKET)
-        .withColumn(name, F.col(_OFFSET) + F.col(_LOCAL) + 1)
-        .drop(_BUCKET, _LOCAL, _OFFSET, _TOTAL)
+        .withColumn(name, F.col(f"{_OFFSET}0") + F.col(_LOCAL) + 1)
+        .drop(_BUCKET, _LOCAL, f"{_OFFSET}0", f"{_TOTAL}0")
     )
 
 
 def running_total(
     df: DataFrame,
     order_cols: list,
-    value: str,
-    name: str,
+    value: str | list[str],
+    name: str | list[str],
     buckets: int | None = None,
-    total_name: str | None = None,
+    total_name: str | list[str] | None = None,
 ) -> DataFrame:
     """Add ``name`` = sum of ``value`` over all rows strictly before each row in the
     order of ``order_cols`` (an exclusive running total). Keys should be unique.
-    With ``total_name``, also add the sum of ``value`` over all rows."""
+    With ``total_name``, also add the sum of ``value`` over all rows. Several
+    values may be given as lists; they share one bucketing pass."""
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
+    totals = [total_name] if isinstance(total_name, str) else list(total_name or [])
     checkpoint_dir(df.sparkSession)
     bucketed = (
         df.repartitionByRange(_bucket_count(df, buckets), *order_cols)
         .withColumn(_BUCKET, F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    offsets = _offsets(bucketed, F.col(value))
+    offsets = _offsets(bucketed, values)
     local = Window.partitionBy(_BUCKET).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        bucketed.withColumn(_LOCAL, F.coalesce(F.sum(value).over(local), F.lit(0)))
-        .join(F.broadcast(offsets), _BUCKET)
-        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL)).cast("long"))
-        .withColumnRenamed(_TOTAL, total_name or _TOTAL)
-        .drop(_BUCKET, _LOCAL, _OFFSET, *([] if total_name else [_TOTAL]))
-    )
+    out = bucketed
+    for i, v in enumerate(values):
+        out = out.withColumn(f"{_LOCAL}{i}", F.coalesce(F.sum(v).over(local), F.lit(0)))
+    out = out.join(F.broadcast(offsets), _BUCKET)
+    drop = [_BUCKET]
+    for i, n in enumerate(names):
+        out = out.withColumn(n, (F.col(f"{_OFFSET}{i}") + F.col(f"{_LOCAL}{i}")).cast("long"))
+        drop += [f"{_LOCAL}{i}", f"{_OFFSET}{i}"]
+        if i < len(totals) and totals[i]:
+            out = out.withColumnRenamed(f"{_TOTAL}{i}", totals[i])
+        else:
+            drop.append(f"{_TOTAL}{i}")
+    return out.drop(*drop)
