@@ -39,8 +39,8 @@ def _path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}"
 
 
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_transcriptions(spark, _path(data_dir, TRANSCRIPTIONS))
+def _raw(spark: SparkSession, data_dir: str, spread_rows: bool = True) -> DataFrame:
+    return tables.read_transcriptions(spark, _path(data_dir, TRANSCRIPTIONS), spread_rows=spread_rows)
 
 
 def _late_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,11 +95,11 @@ def _root(spark: SparkSession, job: str, data_dir: str) -> str:
 
 
 def read_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tables.read_submissions(_raw(spark, data_dir))
+    return tables.read_submissions(_raw(spark, data_dir, spread_rows=False))
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.quarantine_rows(_raw(spark, data_dir))
+    return ingest.quarantine_rows(_raw(spark, data_dir, spread_rows=False))
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,13 +160,15 @@ def dataset_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_transcriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export into the stored submissions table and quarantine."""
-    return pipeline.ingest_transcriptions(spark, _raw(spark, data_dir), _root(spark, "ingest_transcriptions", data_dir))
+    return pipeline.ingest_transcriptions(
+        spark, _raw(spark, data_dir, spread_rows=False), _root(spark, "ingest_transcriptions", data_dir)
+    )
 
 
 def merge_late_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the export, then upsert the later export into it."""
     root = _root(spark, "merge_late_export", data_dir)
-    pipeline.ingest_transcriptions(spark, _raw(spark, data_dir), root)
+    pipeline.ingest_transcriptions(spark, _raw(spark, data_dir, spread_rows=False), root)
     return pipeline.merge_late_export(spark, _late_raw(spark, data_dir), root)
 
 
@@ -351,7 +353,7 @@ def consensus_v1(spark: SparkSession, data_dir: str) -> DataFrame:
 def revote_after_late_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-decide every cell over the export merged with the later export."""
     root = _root(spark, "revote_after_late_export", data_dir)
-    pipeline.ingest_transcriptions(spark, _raw(spark, data_dir), root)
+    pipeline.ingest_transcriptions(spark, _raw(spark, data_dir, spread_rows=False), root)
     merged = pipeline.merge_late_export(spark, _late_raw(spark, data_dir), root)
     return pipeline.publish_consensus(spark, merged, _page_dim(spark, data_dir), root).cells
 

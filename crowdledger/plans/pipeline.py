@@ -84,8 +84,10 @@ def ingest_transcriptions(spark: SparkSession, raw: DataFrame, root: str, batch:
     """Clean a raw export into the submissions table, replacing any earlier one, and
     set its malformed rows aside in the quarantine table; returns the stored
     submissions. The rows form batch ``batch`` for later merges."""
+    # The quarantine pass is a cheap key filter that never reads the answers; only
+    # the CPU-heavy cleaning is spread over all cores when the scan gives few splits.
     write_batch(ingest.quarantine_rows(raw), f"{root}/quarantine", batch, replace_table=True)
-    cleaned = ingest.clean_submissions(raw).sortWithinPartitions("page", "row", "col")
+    cleaned = ingest.clean_submissions(tables.spread(raw, key="seq")).sortWithinPartitions("page", "row", "col")
     write_batch(cleaned, f"{root}/submissions", batch, replace_table=True)
     return read_batches(spark, f"{root}/submissions", submissions_schema())
 
@@ -157,7 +159,7 @@ def transcriptions_to_ledger(
     """The whole pipeline: catalog, submissions, voting, records and ledger."""
     catalog = tables.read_page_catalog_table(spark, catalog_path)
     dims = ingest_page_catalog(spark, catalog, root)
-    raw = tables.read_transcriptions(spark, transcriptions_path)
+    raw = tables.read_transcriptions(spark, transcriptions_path, spread_rows=False)
     submissions = ingest_transcriptions(spark, raw, root)
     result = publish_consensus(spark, submissions, dims.page_dim, root)
     return publish_ledger(spark, result.cells, dims.page_dim, root)
