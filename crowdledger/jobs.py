@@ -291,7 +291,9 @@ def user_work_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _v4(spark, data_dir).user_info
+    """The contributor table, stored as the user_info table."""
+    path = f"{_root(spark, 'user_profiles', data_dir)}/user_info"
+    return sinks.publish_table(_v4(spark, data_dir).user_info, path)
 
 
 def undecided_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -404,9 +406,11 @@ def read_ledger_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_votes_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The v4 votes as exported, written as CSV."""
+    """The v4 votes as exported, written as one CSV ordered by cell and contributor."""
     rows = pipeline.votes_export_rows(_v4(spark, data_dir).votes)
-    sinks.export_csv(rows, f"{_root(spark, 'export_votes_csv', data_dir)}/votes", single_file=False)
+    sinks.export_csv(
+        rows, f"{_root(spark, 'export_votes_csv', data_dir)}/votes", order_by=["page", "row", "col", "user_id"]
+    )
     return rows
 
 

@@ -111,3 +111,23 @@ def test_pipeline_rerun_leaves_same_state(spark, small, scratch_dir):
     assert os.path.exists(os.path.join(root, "exports", "ledger"))
     nos = sorted(r[0] for r in first)
     assert nos == list(range(1, len(nos) + 1))
+
+
+def test_votes_export_file(spark, small):
+    import glob
+
+    from crowdledger import jobs
+    from crowdledger.session import output_root
+
+    rows = jobs.export_votes_csv(spark, small)
+    files = glob.glob(os.path.join(output_root(spark), "export_votes_csv", "*", "votes", "*.csv"))
+    assert len(files) == 1
+    import csv
+
+    with open(files[0], encoding="utf-8", newline="") as fh:
+        text = fh.read()
+    records = list(csv.reader(text.splitlines(keepends=True)))
+    assert records[0] == ["page", "row", "col", "user_id", "ans", "txn_no", "time"]
+    assert len(records) - 1 == rows.count()
+    assert any(r[4] == "FFFFFFFFFFFFF" for r in records[1:])
+    assert ',"",' in text
