@@ -431,6 +431,18 @@ def decision_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist
 
 
+def page_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.page_progress(_v4(spark, data_dir).cells)
+
+
+def candidate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    catalog = _catalog(spark, data_dir)
+    page_dim, candidates = dimensions.build_page_dimension(catalog)
+    cells = consensus(_submissions(spark, data_dir), page_dim).cells
+    built = ledger.build_ledger(ledger.build_records(cells), page_dim)
+    return reports.candidate_totals(built, candidates)
+
+
 def fixed_amount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = _catalog(spark, data_dir)
     page_dim, candidates = dimensions.build_page_dimension(catalog)
