@@ -375,8 +375,9 @@ def record_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.build_records(_v4(spark, data_dir).cells, mode="intended")
 
 
-def record_confidence_reference(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.build_records(_v4(spark, data_dir).cells, mode="reference")
+def record_confidence_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records scored the way the historical ledger published its confidences."""
+    return ledger.build_records(_v4(spark, data_dir).cells, mode="legacy")
 
 
 def build_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def record_confidence(typed: DataFrame, mode: str = "intended") -> DataFrame:
     """Add ``correct_rate`` and ``correct_rate_imp``, rounded to 6 places.
 
     ``intended``: the product of the field ratios, 0 when any factor is NULL.
-    ``reference``: the products as the original script computed them, which
+    ``legacy``: the products as the historical ledger published them, which
     only hold when the date's ratio is below 1 and the factors are present; else
     0 for ``correct_rate`` and 1 for ``correct_rate_imp``.
     """
@@ -87,12 +87,12 @@ def record_confidence(typed: DataFrame, mode: str = "intended") -> DataFrame:
     if mode == "intended":
         cr = F.when(_all_present(RATE_FIELDS), rate).otherwise(F.lit(0.0))
         cri = F.when(_all_present(RATE_IMP_FIELDS), rate_imp).otherwise(F.lit(0.0))
-    elif mode == "reference":
+    elif mode == "legacy":
         date_uncertain = F.coalesce(F.col("ratio_2") < 1, F.lit(False))
         cr = F.when(date_uncertain & _all_present(RATE_FIELDS), rate).otherwise(F.lit(0.0))
         cri = F.when(date_uncertain & _all_present((2, 3, 4, 5, 6, 7)), rate_imp).otherwise(F.lit(1.0))
     else:
-        raise ValueError("mode must be 'intended' or 'reference'")
+        raise ValueError("mode must be 'intended' or 'legacy'")
     return typed.select(
         *RECORD_COLUMNS,
         F.round(cr, 6).alias("correct_rate"),

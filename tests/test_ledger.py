@@ -39,10 +39,10 @@ CONFIDENCE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("ratios,reference,intended", CONFIDENCE_CASES)
-def test_confidences(spark, ratios, reference, intended):
+@pytest.mark.parametrize("ratios,legacy,intended", CONFIDENCE_CASES)
+def test_confidences(spark, ratios, legacy, intended):
     cells = cells_for(spark, {(1, 2): ratios})
-    for mode, want in (("reference", reference), ("intended", intended)):
+    for mode, want in (("legacy", legacy), ("intended", intended)):
         rec = ledger.build_records(cells, mode).collect()[0]
         assert (rec["correct_rate"], rec["correct_rate_imp"]) == pytest.approx(want), mode
 
