@@ -5,13 +5,12 @@ The ROC calendar counts years from 1912: Gregorian year = ROC year + 1911.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ROC_OFFSET = 1911
-EPOCH = _dt.datetime(1970, 1, 1)
+# Written as text so the literal does not depend on the session or host time zone.
+EPOCH = "1970-01-01 00:00:00"
 # Latest second representable as a four-digit-year timestamp (9999-12-31 23:59:59).
 MAX_EPOCH_SECONDS = 253402300799
 

@@ -114,3 +114,16 @@ def test_time_zone_parameter(spark):
     raw = spark.createDataFrame([(1, "1", "2", "6", "1", "7", "0")], schemas.TRANSCRIPTIONS)
     row = ingest.clean_submissions(raw, tz="Asia/Taipei").select(F.col("time").cast("string")).collect()[0]
     assert row[0] == "1970-01-01 08:00:00"
+
+
+def test_times_do_not_depend_on_session_zone(spark):
+    raw = spark.createDataFrame(
+        [(1, "1", "2", "6", "1", "7", "1420070400"), (2, "1", "2", "6", "1", "7", "")], schemas.TRANSCRIPTIONS
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        shifted = {r["txn_no"]: str(r["time"]) for r in ingest.stamp_times(raw).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == {1: "2015-01-01 00:00:00", 2: "1970-01-01 00:00:00"}
