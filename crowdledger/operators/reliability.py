@@ -64,6 +64,41 @@ def user_accuracy(activity: DataFrame, correct: DataFrame) -> DataFrame:
     )
 
 
+def contributor_stats(voters: DataFrame, summary: DataFrame, invalid_votes: bool = True) -> DataFrame:
+    """Activity, accuracy and work time per contributor in one pass over the
+    per-(cell, contributor) table of ``voting.voter_table``.
+
+    Each row is joined with its cell's plurality winner, then one aggregation per
+    contributor counts submissions, valid and invalid votes and agreeing votes, and
+    takes the first and last submission time. The same figures as
+    ``user_accuracy`` and ``user_work_time`` (without ``invalid_votes`` a
+    contributor has no vote on a cell whose answers were all invalid).
+    """
+    ans = F.col("_v.ans")
+    has_vote = F.lit(True) if invalid_votes else F.col("_v").isNotNull()
+    joined = voters.join(summary.select(*CELL, "winner"), CELL, "left")
+    per_user = joined.groupBy("user_id").agg(
+        F.sum("n_inputs").cast("long").alias("input_cnt"),
+        F.count_if(has_vote & ans.isNotNull()).alias("valid_input_cnt"),
+        F.count_if(has_vote & ans.isNull()).alias("odd_input_cnt"),
+        F.count_if(has_vote & (ans == F.col("winner"))).alias("correct_cnt"),
+        F.min("first_time").alias("_first"),
+        F.max("last_time").alias("_last"),
+    )
+    rate = F.when(F.col("valid_input_cnt") == 0, F.lit(-1.0)).otherwise(
+        F.col("correct_cnt").cast("double") / F.col("valid_input_cnt").cast("double")
+    )
+    minutes = F.timestamp_diff("SECOND", F.col("_first"), F.col("_last")).cast("double") / 60.0
+    return per_user.select(
+        "user_id", "input_cnt",
+        F.col("valid_input_cnt").cast("long").alias("valid_input_cnt"),
+        F.col("correct_cnt").cast("long").alias("correct_cnt"),
+        F.col("odd_input_cnt").cast("long").alias("odd_input_cnt"),
+        rate.alias("correct_rate"),
+        minutes.alias("work_time"),
+    )
+
+
 RANK_KEY = ["correct_rate", "valid_input_cnt", "input_cnt"]
 
 
@@ -77,8 +112,10 @@ def rank_users(accuracy: DataFrame) -> DataFrame:
     after = F.col("_n") - F.col("_before") - F.col("_g")
     score = F.when(F.col("_n") > 1, after.cast("double") / (F.col("_n") - 1).cast("double")).otherwise(F.lit(0.0))
     ranks = placed.select(*RANK_KEY, (F.col("_before") + 1).cast("long").alias("rank"), score.alias("score"))
+    extra = [c for c in accuracy.columns if c == "work_time"]
     return accuracy.join(ranks, RANK_KEY, "inner").select(
-        "user_id", "input_cnt", "valid_input_cnt", "correct_cnt", "odd_input_cnt", "correct_rate", "rank", "score"
+        "user_id", "input_cnt", "valid_input_cnt", "correct_cnt", "odd_input_cnt", "correct_rate", "rank", "score",
+        *extra,
     )
 
 

@@ -103,12 +103,9 @@ def consensus(
     summary = store(voting.cell_summary(tally, min_votes=prof.min_votes), "summary")
     winners = voting.plurality_winners(summary)
 
-    activity = reliability.user_activity_from_voters(voters, votes)
-    accuracy = reliability.user_accuracy(activity, reliability.correct_counts(votes, winners))
-    profiles = reliability.user_profiles(
-        reliability.rank_users(accuracy), reliability.user_work_time_from_voters(voters)
-    )
-    user_info = store(profiles, "user_info")
+    # Activity, accuracy and work time in one pass over the voter table.
+    stats = reliability.contributor_stats(voters, summary, invalid_votes=prof.invalid_votes)
+    user_info = store(reliability.rank_users(stats), "user_info")
 
     undecided = tiebreak.undecided_votes(votes, winners)
     scores = tiebreak.score_answers(tiebreak.weight_votes(undecided, user_info), log=log)
