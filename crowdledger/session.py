@@ -68,11 +68,3 @@ def output_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     return checkpoint_dir(spark).rstrip("/") + "/crowdledger-output"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the cluster file system (driver-side metadata)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))

@@ -22,8 +22,13 @@ def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = N
     no extra shuffle.
     """
     spark = df.sparkSession
-    wanted = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
+    try:
+        wanted = min_partitions or spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if splits >= wanted:
         return df
     # Hashing a key (every column by default) needs no sort to make the split
     # repeatable, unlike a round-robin split.

@@ -30,10 +30,14 @@ from crowdledger.plans import pipeline
 def stream_path(spark: SparkSession, path: str) -> str:
     """A file stream watches a folder or a glob. A single exported file becomes a
     glob that matches just that file (its last character as a one-letter class)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile() and path[-1].isalnum():
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        is_file = fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+    except Exception:
+        return path
+    if is_file and path[-1].isalnum():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
