@@ -27,7 +27,7 @@ def test_catalog_json_document(spark, scratch_dir):
 
 
 def test_submission_csv(spark, scratch_dir):
-    # Made-up export rows: quoted commas and newlines, a short row, a bad time.
+    # Made-up export rows: quoted commas and newlines, short and long rows, a bad time.
     path = os.path.join(scratch_dir, "export.csv")
     with open(path, "w", encoding="utf-8") as fh:
         fh.write('page,row,col,ans,user_id,time\n')
@@ -36,11 +36,14 @@ def test_submission_csv(spark, scratch_dir):
         fh.write('1,4,6\n')
         fh.write('1,5,6,"",7,abc\n')
         fh.write('1,6,6,,7,5\n')
+        fh.write('1,7,6,1,7\n')
+        fh.write('1,8,6,1,7,5,9\n')
     raw = ingest.ingest_csv(tables.read_submission_csv(spark, path, multiline=True))
     by_seq = {r["seq"]: r for r in raw.collect()}
-    assert sorted(by_seq) == [1, 2, 3, 4, 5]
+    assert sorted(by_seq) == [1, 2, 3, 4, 5, 6, 7]
     assert by_seq[1]["ans"] == "甲, 乙" and by_seq[2]["ans"] == "台北\n市"
     assert by_seq[4]["ans"] == "" and by_seq[5]["ans"] is None
-    assert sorted(r["seq"] for r in ingest.quarantine_rows(raw).collect()) == [3, 4]
+    # Short rows, rows with five or seven fields and a bad time are set aside.
+    assert sorted(r["seq"] for r in ingest.quarantine_rows(raw).collect()) == [3, 4, 6, 7]
     subs = {r["txn_no"]: r for r in ingest.clean_submissions(raw).collect()}
     assert subs[2]["ans"] == "臺北\n市" and str(subs[2]["time"]) == "1970-01-01 00:00:00"
