@@ -126,13 +126,6 @@ def user_work_time(validated: DataFrame) -> DataFrame:
     return span.select("user_id", minutes.alias("work_time"))
 
 
-def user_work_time_from_voters(voters: DataFrame) -> DataFrame:
-    """``user_work_time`` from the per-(cell, contributor) first and last times."""
-    span = voters.groupBy("user_id").agg(F.min("first_time").alias("_first"), F.max("last_time").alias("_last"))
-    minutes = F.timestamp_diff("SECOND", F.col("_first"), F.col("_last")).cast("double") / 60.0
-    return span.select("user_id", minutes.alias("work_time"))
-
-
 def user_profiles(ranked: DataFrame, work_time: DataFrame) -> DataFrame:
     """The published contributor table: counts, accuracy, rank, score, work time."""
     return ranked.join(work_time, "user_id", "inner").select(

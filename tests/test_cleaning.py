@@ -127,3 +127,12 @@ def test_times_do_not_depend_on_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == {1: "2015-01-01 00:00:00", 2: "1970-01-01 00:00:00"}
+
+
+def test_split_rows_partitions_the_export(spark):
+    raw = spark.createDataFrame(
+        [(1, "1", "2", "3", "a", "4", ""), (2, "x", "2", "3", "a", "4", "")], schemas.TRANSCRIPTIONS
+    )
+    accepted, rejected = ingest.split_rows(raw)
+    assert [r["seq"] for r in accepted.collect()] == [1]
+    assert [r["seq"] for r in rejected.collect()] == [2]

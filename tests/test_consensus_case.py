@@ -126,3 +126,16 @@ def test_winner_needs_strict_top(spark):
     summary = as_dicts(voting.cell_summary(tally), "col")
     assert summary[3]["winner"] is None
     assert (summary[4]["winner"], summary[4]["win_cnt"], summary[4]["vote_cnt"], summary[4]["vote_error_cnt"]) == ("x", 3, 9, 5)
+
+
+def test_stepwise_contributor_tables_match_one_pass(spark):
+    from crowdledger.operators import reliability
+
+    res = _v4_without_checks(spark, CASE, materialize=None)
+    validated = res.validated
+    activity = reliability.user_activity(validated, res.votes)
+    stepwise = reliability.user_accuracy(activity, reliability.correct_counts(res.votes, res.winners))
+    work = reliability.user_work_time(validated)
+    joined = stepwise.join(work, "user_id")
+    one_pass = res.user_info.drop("rank", "score")
+    assert sorted(tuple(r) for r in joined.collect()) == sorted(tuple(r) for r in one_pass.select(*joined.columns).collect())

@@ -163,3 +163,12 @@ def test_histogram_and_queue(spark):
     hist = [(r["vote_type"], r["count"]) for r in reports.decision_histogram(cells).collect()]
     assert hist == [(0, 2), (1, 1), (2, 1)]
     assert sorted((r["row"]) for r in reports.reentry_queue(cells).collect()) == [1, 4]
+
+
+def test_publish_tables_replace_and_read_back(spark, scratch_dir):
+    first = spark.createDataFrame([(1, "a")], "k long, v string")
+    second = spark.createDataFrame([(2, "b"), (3, "c")], "k long, v string")
+    out = sinks.publish_tables({"t": first}, scratch_dir)
+    assert [tuple(r) for r in out["t"].collect()] == [(1, "a")]
+    out = sinks.publish_tables({"t": second}, scratch_dir)
+    assert sorted(tuple(r) for r in out["t"].collect()) == [(2, "b"), (3, "c")]
