@@ -66,14 +66,26 @@ def run_stream(
     after_batch: Callable[[SparkSession], None] | None = None,
     files_per_batch: int | None = None,
     name: str = "ingest",
+    refresh_every: int = 1,
 ) -> None:
     """Process every file that has arrived under ``source_path`` (available-now
-    trigger) and stop; progress is kept in ``root/_checkpoints/<name>``."""
+    trigger) and stop; progress is kept in ``root/_checkpoints/<name>``.
+
+    ``after_batch`` refreshes derived tables after every ``refresh_every``-th
+    micro-batch and once more when the run ends, so a long stream of small batches
+    need not recompute after each one while the final state is always current. A
+    run that finds no new rows still refreshes, which repairs tables left stale by
+    a stop between a batch's write and its refresh.
+    """
+    # Whether the derived tables are known to reflect every stored batch.
+    state = {"fresh": False}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_micro_batch(batch, batch_id, root)
-        if after_batch is not None:
+        state["fresh"] = False
+        if after_batch is not None and (batch_id + 1) % max(1, refresh_every) == 0:
             after_batch(batch.sparkSession)
+            state["fresh"] = True
 
     query = (
         _source(spark, source_path, files_per_batch)
@@ -83,6 +95,8 @@ def run_stream(
         .start()
     )
     query.awaitTermination()
+    if after_batch is not None and not state["fresh"]:
+        after_batch(spark)
 
 
 def stream_ingest(spark: SparkSession, source_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
@@ -93,7 +107,12 @@ def stream_ingest(spark: SparkSession, source_path: str, root: str, files_per_ba
 
 
 def stream_consensus(
-    spark: SparkSession, source_path: str, page_dim: DataFrame, root: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_path: str,
+    page_dim: DataFrame,
+    root: str,
+    files_per_batch: int | None = None,
+    refresh_every: int = 1,
 ) -> DataFrame:
     """Keep the votes, user_info and cells tables current while the export streams
     in; returns the stored cells."""
@@ -101,12 +120,20 @@ def stream_consensus(
     def revote(session: SparkSession) -> None:
         pipeline.publish_consensus(session, stored_submissions(session, root), page_dim, root)
 
-    run_stream(spark, source_path, root, after_batch=revote, files_per_batch=files_per_batch, name="consensus")
+    run_stream(
+        spark, source_path, root, after_batch=revote, files_per_batch=files_per_batch, name="consensus",
+        refresh_every=refresh_every,
+    )
     return spark.read.schema(schemas.CELLS).parquet(f"{root}/cells")
 
 
 def stream_user_activity(
-    spark: SparkSession, source_path: str, page_dim: DataFrame, root: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    source_path: str,
+    page_dim: DataFrame,
+    root: str,
+    files_per_batch: int | None = None,
+    refresh_every: int = 1,
 ) -> DataFrame:
     """Keep per-contributor activity counts current while the export streams in;
     returns the stored table."""
@@ -117,7 +144,10 @@ def stream_user_activity(
         activity = reliability.user_activity_from_voters(voters, voting.votes_from_voters(voters))
         activity.write.mode("overwrite").parquet(path)
 
-    run_stream(spark, source_path, root, after_batch=recount, files_per_batch=files_per_batch, name="activity")
+    run_stream(
+        spark, source_path, root, after_batch=recount, files_per_batch=files_per_batch, name="activity",
+        refresh_every=refresh_every,
+    )
     return spark.read.parquet(path).select(
         "user_id", "input_cnt", "valid_input_cnt", "odd_input_cnt"
     ).withColumn("input_cnt", F.col("input_cnt").cast("long"))

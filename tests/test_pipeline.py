@@ -90,7 +90,12 @@ def test_stream_consensus_matches_batch(spark, small, scratch_dir):
     root = os.path.join(scratch_dir, "stream")
     glob = os.path.join(src, "*", "*.parquet")
     cells = streaming.stream_consensus(spark, glob, page_dim, root, files_per_batch=1)
-    assert _rows(cells) == _rows(consensus(ingest.clean_submissions(raw), page_dim).cells)
+    want_cells = _rows(consensus(ingest.clean_submissions(raw), page_dim).cells)
+    assert _rows(cells) == want_cells
+    sparse = streaming.stream_consensus(
+        spark, glob, page_dim, os.path.join(scratch_dir, "sparse"), files_per_batch=1, refresh_every=5
+    )
+    assert _rows(sparse) == want_cells
     activity = streaming.stream_user_activity(spark, glob, page_dim, os.path.join(scratch_dir, "act"), files_per_batch=1)
     from crowdledger.operators import reliability, validation, voting
 
