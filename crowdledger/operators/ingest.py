@@ -78,36 +78,82 @@ def stamp_times(raw: DataFrame, tz: str = "UTC") -> DataFrame:
     return accepted_rows(raw).select(F.col("seq").alias("txn_no"), epoch_text_to_time(F.col("time"), tz).alias("time"))
 
 
-def clean_submissions(
+ACCEPTED = "accepted"
+REJECTED = "rejected"
+RAW_KEY_COLUMNS = ["page", "row", "col", "user_id", "time"]
+
+
+def classify_rows(
     raw: DataFrame,
     rules: dict[int, Callable[[Column], Column]] | None = None,
     tz: str = "UTC",
 ) -> DataFrame:
-    """The submissions table: accepted rows, typed keys, normalized and field-checked
-    answers (NULL = invalid) and wall-clock times. ``txn_no`` is the export's
-    ``seq``, so "latest" means latest in export order.
-
-    The work is split into three projections so each rule reads the normalized
-    answer as a column: the optimizer keeps projections apart when merging them
-    would repeat an expensive expression, which keeps generated code compact.
+    """Every raw row, in one projection: ``outcome`` is ``accepted`` or
+    ``rejected``; accepted rows carry the cleaned submission columns, rejected rows
+    their key and time text as stored (``raw_*``). One scan feeds both the
+    submissions and the quarantine.
+
+    The work is split into projections so each rule reads the normalized answer
+    as a column: the optimizer keeps projections apart when merging them would
+    repeat an expensive expression, which keeps generated code compact. Every
+    typed expression is guarded by the acceptance test, so malformed keys are
+    never cast.
     """
-    original = cleaning.original_answer(F.col("ans"))
-    staged = accepted_rows(raw).select(
-        *_typed_keys(),
-        original.alias("original_ans"),
-        _trim_spaces(F.col("user_id")).cast("long").alias("user_id"),
-        epoch_text_to_time(F.col("time"), tz).alias("time"),
+    ok = F.col("_ok")
+
+    def guard(c: Column) -> Column:
+        return F.when(ok, c)
+
+    flagged = raw.withColumn("_ok", accepted_condition())
+    staged = flagged.select(
+        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
+        "_ok",
+        F.col("seq").alias("txn_no"),
+        guard(_trim_spaces(F.col("page")).cast("long")).alias("page"),
+        guard(_trim_spaces(F.col("row")).cast("long")).alias("row"),
+        guard(_trim_spaces(F.col("col")).cast("long")).alias("col"),
+        guard(cleaning.original_answer(F.col("ans"))).alias("original_ans"),
+        guard(_trim_spaces(F.col("user_id")).cast("long")).alias("user_id"),
+        guard(epoch_text_to_time(F.col("time"), tz)).alias("time"),
+        *[F.when(~ok, F.col(c)).alias(f"raw_{c}") for c in RAW_KEY_COLUMNS],
     ).withColumn("_norm", cleaning.normalize_answer(F.col("original_ans")))
-    ruled = staged.withColumn("_ruled", cleaning.apply_field_rules(F.col("col"), F.col("_norm"), rules, check_marker=False))
+    ruled = staged.withColumn(
+        "_ruled", guard(cleaning.apply_field_rules(F.col("col"), F.col("_norm"), rules, check_marker=False))
+    )
     return ruled.select(
+        "outcome",
         *SUBMISSION_COLUMNS[:4],
         cleaning.drop_marker(F.col("_ruled")).alias("ans"),
         "original_ans",
         "user_id",
         "time",
+        *[f"raw_{c}" for c in RAW_KEY_COLUMNS],
+    )
+
+
+def accepted_of(classified: DataFrame) -> DataFrame:
+    """The submissions among ``classify_rows`` output."""
+    return classified.where(F.col("outcome") == ACCEPTED).select(*SUBMISSION_COLUMNS)
+
+
+def rejected_of(classified: DataFrame) -> DataFrame:
+    """The quarantined rows among ``classify_rows`` output, values as stored."""
+    return classified.where(F.col("outcome") == REJECTED).select(
+        F.col("txn_no").alias("seq"), *[F.col(f"raw_{c}").alias(c) for c in RAW_KEY_COLUMNS]
     )
 
 
+def clean_submissions(
+    raw: DataFrame,
+    rules: dict[int, Callable[[Column], Column]] | None = None,
+    tz: str = "UTC",
+) -> DataFrame:
+    """The submissions table: accepted rows, typed keys, normalized and field-checked
+    answers (NULL = invalid) and wall-clock times. ``txn_no`` is the export's
+    ``seq``, so "latest" means latest in export order."""
+    return accepted_of(classify_rows(raw, rules, tz))
+
+
 def field_answers(submissions: DataFrame, codes: tuple[int, ...]) -> DataFrame:
     """``txn_no`` and cleaned ``ans`` of the submissions for the given field codes."""
     return submissions.where(F.col("col").isin(*codes)).select("txn_no", "ans")

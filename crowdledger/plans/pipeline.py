@@ -3,17 +3,19 @@
 Layout under ``root``::
 
     page_dim/, candidates/                  catalog dimensions
-    submissions/batch=<name>/               cleaned submissions, one folder per load
-    quarantine/batch=<name>/                rejected raw rows, one folder per load
+    loads/batch=<name>/outcome=accepted/    cleaned submissions, one folder per load
+    loads/batch=<name>/outcome=rejected/    rejected raw rows, kept apart (quarantine)
     votes/, user_info/, cells/              voting job outputs
     records/, ledger/                       ledger stages
     exports/<name>/                         CSV exports with headers
 
 Every stage replaces its own output and the next stage reads the stored copy, so a
 run that stops part-way and starts again, or runs twice, leaves the same state as
-one clean run. Loads are idempotent per batch name: writing a batch replaces only
-that batch's folder (dynamic partition overwrite), and a merged batch holds only
-rows whose ``seq`` no other batch holds.
+one clean run. A load reads its export once and writes accepted and rejected rows
+in the same job, to the two outcome folders. Loads are idempotent per batch
+name: writing a batch replaces only that batch's folders (dynamic partition
+overwrite), and a merged batch holds only rows whose ``seq`` no other batch
+holds.
 """
 
 from __future__ import annotations
@@ -33,14 +35,15 @@ from crowdledger.sources import sinks, tables
 BASE_BATCH = "base"
 
 
-def write_batch(df: DataFrame, path: str, batch: str, replace_table: bool = False) -> None:
-    """Write ``df`` as batch ``batch`` of the table at ``path``: replacing only that
-    batch, or with ``replace_table`` the whole table."""
+def write_batch(df: DataFrame, path: str, batch: str, replace_table: bool = False, by: list[str] | None = None) -> None:
+    """Write ``df`` as batch ``batch`` of the table at ``path`` (further split into
+    folders by the ``by`` columns): replacing only that batch, or with
+    ``replace_table`` the whole table."""
     (
         df.withColumn("batch", F.lit(batch))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static" if replace_table else "dynamic")
-        .partitionBy("batch")
+        .partitionBy("batch", *(by or []))
         .parquet(path)
     )
 
@@ -54,6 +57,32 @@ def read_batches(spark: SparkSession, path: str, schema: StructType, exclude: st
     return df.drop("batch")
 
 
+def loads_schema() -> StructType:
+    """Columns of the load table (without its batch folder column)."""
+    text = [StructField(f"raw_{c}", StringType()) for c in ingest.RAW_KEY_COLUMNS]
+    return StructType(list(schemas.SUBMISSIONS.fields) + text + [StructField("outcome", StringType())])
+
+
+def write_load(classified: DataFrame, root: str, batch: str, replace_table: bool = False) -> None:
+    """Store ``ingest.classify_rows`` output as batch ``batch`` of the load table."""
+    ordered = classified.sortWithinPartitions("outcome", "page", "row", "col")
+    write_batch(ordered, f"{root}/loads", batch, replace_table=replace_table, by=["outcome"])
+
+
+def stored_loads(spark: SparkSession, root: str, exclude: str | None = None) -> DataFrame:
+    return read_batches(spark, f"{root}/loads", loads_schema(), exclude=exclude)
+
+
+def stored_submissions(spark: SparkSession, root: str, exclude: str | None = None) -> DataFrame:
+    """The submissions table: accepted rows of every load (folder-pruned read)."""
+    return ingest.accepted_of(stored_loads(spark, root, exclude))
+
+
+def stored_quarantine(spark: SparkSession, root: str, exclude: str | None = None) -> DataFrame:
+    """The quarantine table: rejected rows of every load, values as stored."""
+    return ingest.rejected_of(stored_loads(spark, root, exclude))
+
+
 @dataclass
 class CatalogTables:
     page_dim: DataFrame
@@ -70,26 +99,13 @@ def ingest_page_catalog(spark: SparkSession, catalog: DataFrame, root: str) -> C
     return CatalogTables(page_dim, candidates)
 
 
-def submissions_schema() -> StructType:
-    return schemas.SUBMISSIONS
-
-
-def quarantine_schema() -> StructType:
-    return StructType(
-        [StructField("seq", LongType())] + [StructField(c, StringType()) for c in ("page", "row", "col", "user_id", "time")]
-    )
-
-
 def ingest_transcriptions(spark: SparkSession, raw: DataFrame, root: str, batch: str = BASE_BATCH) -> DataFrame:
     """Clean a raw export into the submissions table, replacing any earlier one, and
-    set its malformed rows aside in the quarantine table; returns the stored
-    submissions. The rows form batch ``batch`` for later merges."""
-    # The quarantine pass is a cheap key filter that never reads the answers; only
-    # the CPU-heavy cleaning is spread over all cores when the scan gives few splits.
-    write_batch(ingest.quarantine_rows(raw), f"{root}/quarantine", batch, replace_table=True)
-    cleaned = ingest.clean_submissions(tables.spread(raw, key="seq")).sortWithinPartitions("page", "row", "col")
-    write_batch(cleaned, f"{root}/submissions", batch, replace_table=True)
-    return read_batches(spark, f"{root}/submissions", submissions_schema())
+    set its malformed rows aside in the quarantine; returns the stored
+    submissions. One scan of the export feeds both. The rows form batch
+    ``batch`` for later merges."""
+    write_load(ingest.classify_rows(tables.spread(raw, key="seq")), root, batch, replace_table=True)
+    return stored_submissions(spark, root)
 
 
 def merge_late_export(spark: SparkSession, late_raw: DataFrame, root: str, batch: str = "late") -> DataFrame:
@@ -103,13 +119,10 @@ def merge_late_export(spark: SparkSession, late_raw: DataFrame, root: str, batch
     """
     content = [c for c in late_raw.columns if c != "seq"]
     once = late_raw.groupBy("seq").agg(F.min(F.struct(*content)).alias("_row")).select("seq", "_row.*")
-    stored = read_batches(spark, f"{root}/submissions", submissions_schema(), exclude=batch)
-    rejected_before = read_batches(spark, f"{root}/quarantine", quarantine_schema(), exclude=batch)
-    known = stored.select(F.col("txn_no").alias("seq")).unionByName(rejected_before.select("seq"))
+    known = stored_loads(spark, root, exclude=batch).select(F.col("txn_no").alias("seq"))
     new = once.join(known, "seq", "left_anti")
-    write_batch(ingest.quarantine_rows(new), f"{root}/quarantine", batch)
-    write_batch(ingest.clean_submissions(new).sortWithinPartitions("page", "row", "col"), f"{root}/submissions", batch)
-    return read_batches(spark, f"{root}/submissions", submissions_schema())
+    write_load(ingest.classify_rows(new), root, batch)
+    return stored_submissions(spark, root)
 
 
 def votes_export_rows(votes: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 The transcription export is read as an append-only file stream. Each micro-batch
 is cleaned with the same expressions as the batch job and written as its own
-folder ``batch=<batch id>`` of the submissions and quarantine tables. Batch ids
+folder ``batch=<batch id>`` of the load table (accepted and rejected rows). Batch ids
 and their input files are logged in the query's checkpoint before a batch runs,
 so a restart replays an unfinished batch with the same id and the same rows, and
 rewriting that folder makes the write exactly-once. No watermark is set: rows
@@ -50,13 +50,11 @@ def _source(spark: SparkSession, path: str, files_per_batch: int | None) -> Data
 
 
 def _write_micro_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    name = f"{batch_id:012d}"
-    pipeline.write_batch(ingest.quarantine_rows(batch), f"{root}/quarantine", name)
-    pipeline.write_batch(ingest.clean_submissions(batch), f"{root}/submissions", name)
+    pipeline.write_load(ingest.classify_rows(batch), root, f"{batch_id:012d}")
 
 
 def stored_submissions(spark: SparkSession, root: str) -> DataFrame:
-    return pipeline.read_batches(spark, f"{root}/submissions", pipeline.submissions_schema())
+    return pipeline.stored_submissions(spark, root)
 
 
 def run_stream(
@@ -100,7 +98,7 @@ def run_stream(
 
 
 def stream_ingest(spark: SparkSession, source_path: str, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the export into the submissions and quarantine tables; returns the
+    """Stream the export into the load table (submissions and quarantine); returns the
     stored submissions once every arrived row is processed."""
     run_stream(spark, source_path, root, files_per_batch=files_per_batch)
     return stored_submissions(spark, root)

@@ -35,7 +35,7 @@ def test_merge_late_export_is_idempotent(spark, small, scratch_dir):
     expected = _rows(ingest.clean_submissions(union))
     assert first == expected
     assert len({r[0] for r in first}) == len(first)
-    rejects = pipeline.read_batches(spark, f"{root}/quarantine", pipeline.quarantine_schema())
+    rejects = pipeline.stored_quarantine(spark, root)
     assert rejects.count() == rejects.select("seq").distinct().count()
     assert _rows(rejects, ["seq"]) == _rows(ingest.quarantine_rows(union), ["seq"])
 
@@ -76,7 +76,7 @@ def test_stream_ingest_batches_and_restart(spark, small, scratch_dir):
     got = streaming.stream_ingest(spark, glob, root, files_per_batch=1)
     expected = _rows(ingest.clean_submissions(raw))
     assert _rows(got) == expected
-    batches = {r[0] for r in spark.read.parquet(f"{root}/submissions").select("batch").distinct().collect()}
+    batches = {r[0] for r in spark.read.parquet(f"{root}/loads").select("batch").distinct().collect()}
     assert len(batches) == 3
     again = streaming.stream_ingest(spark, glob, root, files_per_batch=1)
     assert _rows(again) == expected
@@ -111,7 +111,7 @@ def test_pipeline_rerun_leaves_same_state(spark, small, scratch_dir):
     second = _rows(pipeline.transcriptions_to_ledger(
         spark, f"{small}/transcriptions.parquet", f"{small}/page_catalog.parquet", root))
     assert first == second
-    for table in ("page_dim", "candidates", "votes", "user_info", "cells", "records", "ledger"):
+    for table in ("loads", "page_dim", "candidates", "votes", "user_info", "cells", "records", "ledger"):
         assert os.path.exists(os.path.join(root, table, "_SUCCESS")), table
     assert os.path.exists(os.path.join(root, "exports", "ledger"))
     nos = sorted(r[0] for r in first)
