@@ -70,3 +70,12 @@ def test_plan_shape(spark, data_root, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for word in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert word not in plan, word
+
+
+def test_approximate_summary_within_five_percent(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    approx = jobs.dataset_summary_approx(spark, d).first()
+    exact = jobs.dataset_summary(spark, d).first()
+    assert approx["submissions"] == exact["submissions"]
+    assert abs(approx["cells"] - exact["cells"]) <= 0.05 * exact["cells"]
+    assert abs(approx["users"] - exact["users"]) <= 0.05 * exact["users"]
