@@ -15,11 +15,11 @@ Candidates are found set-wise instead of one lookup per page:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdledger.functions import titles
-from crowdledger.operators.numbering import running_total
+from crowdledger.operators.numbering import running_max_by_key, running_total
 from crowdledger.sources.tables import first_listings
 
 SHORT_KEY = ["account1", "term", "position1"]
@@ -59,14 +59,19 @@ def _titles_with_keys(accounts: DataFrame) -> DataFrame:
 
 
 def _creators(keyed: DataFrame) -> DataFrame:
-    """Matched titles with ``_creates``: whether the title creates a candidate."""
-    # Full keys only compare among full-key titles; short keys among all titles.
-    first_full = Window.partitionBy("_full", *FULL_KEY).orderBy("pos")
-    first_short = Window.partitionBy(*SHORT_KEY).orderBy("pos")
-    creates = F.when(F.col("_full"), F.row_number().over(first_full) == 1).otherwise(
-        F.row_number().over(first_short) == 1
+    """Matched titles with ``_creates``: whether the title creates a candidate.
+
+    The first title of each key comes from a ``min(pos)`` aggregation (partial
+    before the shuffle) joined back, so a key with many titles is not one task.
+    Full keys only compare among full-key titles; short keys among all titles.
+    """
+    first_short = keyed.groupBy(*SHORT_KEY).agg(F.min("pos").alias("_first_short"))
+    first_full = keyed.where(F.col("_full")).groupBy(*FULL_KEY).agg(F.min("pos").alias("_first_full"))
+    joined = keyed.join(first_short, SHORT_KEY, "left").join(first_full, FULL_KEY, "left")
+    creates = F.when(F.col("_full"), F.col("pos") == F.col("_first_full")).otherwise(
+        F.col("pos") == F.col("_first_short")
     )
-    return keyed.withColumn("_creates", creates)
+    return joined.withColumn("_creates", F.coalesce(creates, F.lit(False))).drop("_first_short", "_first_full")
 
 
 def _numbered_titles(accounts: DataFrame) -> DataFrame:
@@ -100,14 +105,15 @@ def link_candidates(numbered: DataFrame) -> DataFrame:
     """``(id, candidate_no)`` for every matched title of ``_numbered_titles``.
 
     The short-key link is a running maximum of candidate numbers over titles of
-    the same short key in ``pos`` order; a full-key title joins its own candidate.
+    the same short key in ``pos`` order, bucketed so one person with many pages
+    does not land in a single task; a full-key title joins its own candidate.
     """
     keyed = numbered.where(F.col("term").isNotNull())
     full_no = keyed.where(F.col("_full") & F.col("_own").isNotNull()).select(
         *FULL_KEY, F.col("_own").alias("_full_no")
     )
-    running = Window.partitionBy(*SHORT_KEY).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    linked = keyed.withColumn("_short_no", F.max("_own").over(running)).join(full_no, FULL_KEY, "left")
+    running = running_max_by_key(keyed, SHORT_KEY, "pos", "_own", "_short_no")
+    linked = running.join(full_no, FULL_KEY, "left")
     return linked.select(
         "id",
         F.when(F.col("_full"), F.col("_full_no")).otherwise(F.col("_short_no")).cast("int").alias("candidate_no"),

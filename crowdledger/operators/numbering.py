@@ -107,3 +107,34 @@ def running_total(
         else:
             drop.append(f"{_TOTAL}{i}")
     return out.drop(*drop)
+
+
+def running_max_by_key(
+    df: DataFrame, key_cols: list[str], order_col: str, value: str, name: str, buckets: int | None = None
+) -> DataFrame:
+    """Add ``name`` = max of ``value`` over the rows with the same key and an
+    ``order_col`` at or before this row's (a running maximum per key).
+
+    Rows are range-partitioned on (key, order), so one key with a large share of
+    the rows spreads over several buckets. Each bucket takes the running maximum
+    locally; what earlier buckets contribute comes from a small table with one
+    row per (bucket, key), whose per-key window holds at most one row per bucket.
+    """
+    checkpoint_dir(df.sparkSession)
+    bucketed = (
+        df.repartitionByRange(_bucket_count(df, buckets), *key_cols, order_col)
+        .withColumn(_BUCKET, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    local_w = (
+        Window.partitionBy(_BUCKET, *key_cols).orderBy(order_col)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    per_bucket = bucketed.groupBy(_BUCKET, *key_cols).agg(F.max(value).alias("_nb_bucket_max"))
+    earlier = Window.partitionBy(*key_cols).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(_BUCKET, *key_cols, F.max("_nb_bucket_max").over(earlier).alias("_nb_carry"))
+    local = bucketed.withColumn("_nb_local", F.max(value).over(local_w))
+    joined = local.join(carry, [_BUCKET, *key_cols], "left") if key_cols else local.join(carry, _BUCKET, "left")
+    return joined.withColumn(name, F.greatest("_nb_local", "_nb_carry")).drop(
+        _BUCKET, "_nb_local", "_nb_carry"
+    )

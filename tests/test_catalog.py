@@ -134,3 +134,19 @@ def test_period_check(spark):
     pages = [r["page"] for r in validation.pages_to_recheck(
         validation.check_date_in_period(validation.attach_page_context(subs, page_dim))).collect()]
     assert pages == [1, 2]
+
+
+def test_bucketed_running_max_matches_window(spark):
+    from pyspark.sql import Window, functions as F
+
+    from crowdledger.operators.numbering import running_max_by_key
+
+    # One hot key holding most rows, a few small keys, NULL values in between.
+    rows = [(("hot" if i % 5 else f"k{i % 3}"), i, (i * 7919) % 101 if i % 4 else None) for i in range(400)]
+    df = spark.createDataFrame(rows, "key string, pos long, v long")
+    got = running_max_by_key(df, ["key"], "pos", "v", "m", buckets=7)
+    w = Window.partitionBy("key").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("m", F.max("v").over(w))
+    assert sorted(tuple(r) for r in got.select("key", "pos", "v", "m").collect()) == sorted(
+        tuple(r) for r in want.collect()
+    )
