@@ -1,13 +1,14 @@
 """Accuracy-weighted tie-break for cells that plurality left undecided, and the
 final decision per cell.
 
-Only votes on undecided cells enter this step (a small share of all cells), so
-the per-cell window used to pick the top score runs over few rows.
+Only votes on undecided cells enter this step (a small share of all cells).
+The top score per cell comes from aggregations, never a per-cell window, so a
+cell with very many competing answers is still spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdledger.schemas import CELL
@@ -65,29 +66,48 @@ def _rounded() -> F.Column:
 
 def weighted_winners(scores: DataFrame) -> DataFrame:
     """Per cell, the single answer ranked first, NULL scores ranking above every
-    number; a tie for first (two NULLs or equal rounded scores) gives no row."""
-    cell = Window.partitionBy(*CELL)
-    top_first = cell.orderBy(_rounded().desc_nulls_first())
-    ranked = scores.withColumn("_rk", F.rank().over(top_first)).where(F.col("_rk") == 1)
-    unique = ranked.withColumn("_ties", F.count(F.lit(1)).over(cell)).where(F.col("_ties") == 1)
-    return unique.select(*CELL, "ans", "guess_rate", "vote_cnt")
+    number; a tie for first (two NULLs or equal rounded scores) gives no row.
+
+    One aggregation per cell, no window: with NULL scores present the cell is
+    decided only by a single NULL-scored answer; otherwise the highest and the
+    lowest-ordered ``(rounded score, answer)`` at the top must be the same answer.
+    """
+    r = _rounded()
+    unscored = F.col("guess_rate").isNull()
+    per_cell = scores.groupBy(*CELL).agg(
+        F.count_if(unscored).alias("_nulls"),
+        F.max(F.when(unscored, F.struct("ans", "guess_rate", "vote_cnt"))).alias("_null_top"),
+        F.max(F.when(~unscored, F.struct(r.alias("r"), F.col("ans"), F.col("guess_rate"), F.col("vote_cnt")))).alias("_hi"),
+        F.min(F.when(~unscored, F.struct((-r).alias("r"), F.col("ans")))).alias("_lo"),
+    )
+    by_null = F.col("_nulls") == 1
+    by_score = (F.col("_nulls") == 0) & (F.col("_hi.ans") == F.col("_lo.ans"))
+    decided = per_cell.where(F.coalesce(by_null | by_score, F.lit(False)))
+    return decided.select(
+        *CELL,
+        F.when(by_null, F.col("_null_top.ans")).otherwise(F.col("_hi.ans")).alias("ans"),
+        F.when(by_null, F.col("_null_top.guess_rate")).otherwise(F.col("_hi.guess_rate")).alias("guess_rate"),
+        F.when(by_null, F.col("_null_top.vote_cnt")).otherwise(F.col("_hi.vote_cnt")).alias("vote_cnt"),
+    )
 
 
 def threshold_winners(scores: DataFrame, min_rate: float = 0.8, nulls_first: bool = False) -> DataFrame:
     """Every answer tied at the cell's top rounded score and at least ``min_rate``.
 
     With ``nulls_first`` a NULL score ranks first and blocks the cell (it can never
-    reach the minimum); otherwise NULL scores are ignored.
+    reach the minimum); otherwise NULL scores are ignored. The cell's top score
+    comes from an aggregation joined back, not a window.
     """
-    cell = Window.partitionBy(*CELL)
     r = _rounded()
-    with_top = scores.withColumn("_top", F.max(r).over(cell)).withColumn(
-        "_nulls", F.count_if(F.col("guess_rate").isNull()).over(cell)
+    tops = scores.groupBy(*CELL).agg(
+        F.max(r).alias("_top"), F.count_if(F.col("guess_rate").isNull()).alias("_nulls")
     )
     keep = (r == F.col("_top")) & (F.col("guess_rate") >= min_rate)
     if nulls_first:
         keep = keep & (F.col("_nulls") == 0)
-    return with_top.where(F.coalesce(keep, F.lit(False))).select(*CELL, "ans", "guess_rate", "vote_cnt")
+    return scores.join(tops, CELL).where(F.coalesce(keep, F.lit(False))).select(
+        *CELL, "ans", "guess_rate", "vote_cnt"
+    )
 
 
 def resolve_cells(cells: DataFrame | None, summary: DataFrame, weighted: DataFrame) -> DataFrame:

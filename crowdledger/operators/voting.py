@@ -16,7 +16,7 @@ Layout of the work:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdledger.schemas import CELL
@@ -136,8 +136,8 @@ def cell_summary(tally: DataFrame, min_votes: int = 1) -> DataFrame:
 def require_quorum(tally: DataFrame, min_votes: int = 2) -> DataFrame:
     """Tally rows of cells with at least ``min_votes`` valid votes in total."""
     valid = tally.where(F.col("ans").isNotNull())
-    total = F.sum("cnt").over(Window.partitionBy(*CELL))
-    return valid.withColumn("_total", total).where(F.col("_total") >= min_votes).drop("_total")
+    totals = valid.groupBy(*CELL).agg(F.sum("cnt").alias("_total")).where(F.col("_total") >= min_votes)
+    return valid.join(totals.select(*CELL), CELL, "left_semi")
 
 
 def plurality_winners(summary: DataFrame) -> DataFrame:
