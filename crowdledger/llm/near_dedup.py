@@ -6,9 +6,10 @@ with two low bits of each minimum, a signature of five longs. Nodes that share a
 are candidates; the signatures' bit counts, corrected for chance agreement, drop the
 unlikely ones, and full shingle sets decide the rest. Groups are connected components.
 
-Within a band key every node is first compared with one hub only. What these links leave
-apart is then compared across components, so no link between two groups is missed and
-copies are not expanded into pairs.
+Nodes of a small key group are all compared. In a large group every node is compared with one
+hub only, the node that shares most keys with others. Two nodes that both differ from the hub but resemble each other must share some
+of these differences. So the smallest differences are the keys of the next step, in groups
+that still hold several components, until no group is left. A group never becomes all pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +32,10 @@ MINIMA = BANDS * ROWS
 BITS = 2
 # Standard errors of the signature's estimate by which a candidate may fall below the limit.
 SLACK = 5.0
+# Differences from the hub by which a node is grouped in the next step.
+DIFFERENCES = 16
+# Nodes of a key group up to which all are compared.
+SMALL_GROUP = 12
 
 _FACTORS = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1001, MINIMA + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -128,55 +133,56 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
         .checkpoint()
     )
 
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = banded.join(shared.select("band", "hub"), "band").checkpoint()
-
-    limit = percent / 100
-    equal = limit + (1 - limit) * 2.0**-BITS
-    least = limit - SLACK * math.sqrt(equal * (1 - equal) / MINIMA) / (1 - 2.0**-BITS)
-    facts = nodes.select("node", "n", "bits")
-
-    def side(name: str) -> DataFrame:
-        return facts.select(*[F.col(c).alias(f"{name}_{c}" if c != "node" else name) for c in facts.columns])
-
-    likely = (estimated_similarity("a_bits", "b_bits") >= least) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-    stars = (
-        members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-        .join(side("a"), "a").join(side("b"), "b").where(likely).select("a", "b").checkpoint()
-    )
+    keys = nodes.select("node", F.explode("bands").alias("key"))
+    keys = keys.join(keys.groupBy("key").count().where("count > 1").select("key"), "key").checkpoint()
 
     # Shingle sets of the nodes that any comparison can touch, from one text of each.
-    compared = members.select("node").distinct().join(nodes.select("node", "first.id", "first.text_key"), "node")
+    compared = keys.select("node").distinct().join(nodes.select("node", "first.id", "first.text_key"), "node")
     sets = (
         texts.alias("t").join(compared.alias("c"), F.col("t.id").eqNullSafe(F.col("c.id")) & (F.col("t.text_key") == F.col("c.text_key")))
         .select("c.node", "t.text").mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
     )
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-        return (
-            pairs.join(sets.alias("x"), F.col("a") == F.col("x.node")).join(sets.alias("y"), F.col("b") == F.col("y.node"))
-            .where(100 * common >= percent * (F.size("x.shingles") + F.size("y.shingles") - common)).select("a", "b")
+    limit = percent / 100
+    equal = limit + (1 - limit) * 2.0**-BITS
+    least = limit - SLACK * math.sqrt(equal * (1 - equal) / MINIMA) / (1 - 2.0**-BITS)
+    likely = (estimated_similarity("a.bits", "b.bits") >= least) & (100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n"))
+    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    linked = 100 * common >= percent * (F.size("x.shingles") + F.size("y.shingles") - common)
+    differences = F.array_union(F.array_except("x.shingles", "y.shingles"), F.array_except("y.shingles", "x.shingles"))
+
+    groups = nodes.select("node", F.col("node").alias("component")).limit(0)
+    tested = None
+    while True:
+        placed = keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+        sizes = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+        open_keys = placed.join(sizes.select("key", "size"), "key")
+        few, many = open_keys.where(F.col("size") <= SMALL_GROUP), open_keys.where(F.col("size") > SMALL_GROUP)
+        pairs = few.alias("a").join(few.alias("b"), "key").where("a.node > b.node AND a.component != b.component").select(F.col("a.node").alias("node"), F.col("b.node").alias("hub"), F.lit(False).alias("more"))
+        weights = many.groupBy("node").agg(F.sum("size").alias("weight"))
+        hubs = many.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("hub")).select("key", F.col("hub.node").alias("hub"))
+        stars = (
+            many.join(hubs, "key").where("node != hub").select("node", "hub", F.lit(True).alias("more")).union(pairs)
+            .groupBy(F.greatest("node", "hub").alias("high"), F.least("node", "hub").alias("low"))
+            .agg(F.max_by(F.struct("node", "hub", "more"), "more").alias("p")).select("high", "low", "p.*")
         )
-
-    links = confirmed(stars).checkpoint()
-    groups = components(links).checkpoint()
-
-    # Members outside their band key's largest component, against those of other components.
-    placed = members.select("band", "node").join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    sizes = placed.groupBy("band", "component").count()
-    main = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = placed.join(main.select("band", "main"), "band").join(facts, "node").checkpoint()
-    a = apart.where("component != main").select("band", *[F.col(c).alias(f"a_{c}") for c in ("node", "component", "n", "bits")])
-    b = apart.select("band", *[F.col(c).alias(f"b_{c}") for c in ("node", "component", "n", "bits")])
-    across = (
-        a.join(b, (a.band == b.band) & (F.col("a_component") != F.col("b_component")) & likely)
-        .select(F.greatest("a_node", "b_node").alias("a"), F.least("a_node", "b_node").alias("b")).distinct()
-        .join(stars, ["a", "b"], "left_anti").checkpoint()
-    )
-    if not across.isEmpty():
-        groups = components(links.union(confirmed(across))).checkpoint()
+        if tested is not None:
+            stars = stars.join(tested, ["high", "low"], "left_anti")
+        # Unlikely pairs matter only for what else resembles the hub less than each other.
+        stars = (
+            stars.join(nodes.alias("a"), F.col("a.node") == stars.node).join(nodes.alias("b"), F.col("b.node") == stars.hub)
+            .where(likely | F.col("more")).select("high", "low", stars.node, "hub", "more", likely.alias("likely")).checkpoint()
+        )
+        if stars.isEmpty():
+            break
+        seen = (
+            stars.join(sets.alias("x"), stars.node == F.col("x.node")).join(sets.alias("y"), F.col("hub") == F.col("y.node"))
+            .select("high", "low", stars.node, "hub", (F.col("likely") & linked).alias("linked"), F.when(F.col("more"), F.slice(F.sort_array(differences), 1, DIFFERENCES)).alias("differences")).checkpoint()
+        )
+        found = seen.where("linked").select(F.col("high").alias("a"), F.col("low").alias("b"))
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)).checkpoint()
+        tested = seen.select("high", "low") if tested is None else tested.union(seen.select("high", "low"))
+        keys = seen.select("node", "hub", F.explode("differences").alias("d")).select("node", F.xxhash64("hub", "d").alias("key")).distinct()
 
     joined = nodes.select("node", "first").join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     heads = joined.groupBy("component").agg(F.min("first").alias("head"))
