@@ -1,6 +1,6 @@
 """Texts in chunks that exchange hash counts with the whole corpus.
 
-A chunk holds a few megabytes of texts, dealt by a hash of the row. It asks about each of
+A chunk holds a megabyte or two of texts, dealt by a hash of the row. It asks about each of
 its distinct hashes once, packed by hash range, and each range answers every chunk. So a
 hash that very many texts hold costs a range no more than one row's share per chunk.
 """
@@ -12,7 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crowdledger.llm.text_arrays import SLICE_BYTES, text_slices
+from crowdledger.llm.text_arrays import text_slices
+
+CHUNK_BYTES = 1_500_000
 
 
 def deal(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
@@ -20,7 +22,7 @@ def deal(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     hashed = [F.col(f"`{c}`") for c in docs.columns if "map<" not in docs.schema[c].dataType.simpleString()]
     names = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    return docs.select(*names, F.col(text).alias("_text"), F.pmod(F.xxhash64(*hashed), F.lit(size // SLICE_BYTES + 1)).alias("_chunk")), size
+    return docs.select(*names, F.col(text).alias("_text"), F.pmod(F.xxhash64(*hashed), F.lit(size // CHUNK_BYTES + 1)).alias("_chunk")), size
 
 
 def range_bits(hashes: int, most: int = 1_000_000) -> int:

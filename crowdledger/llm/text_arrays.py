@@ -14,7 +14,7 @@ import pyarrow as pa
 
 # Texts are taken in slices of about this many bytes, which bounds a task's memory.
 # One longer text is a slice of its own.
-SLICE_BYTES = 3_000_000
+SLICE_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
