@@ -154,9 +154,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
     groups = nodes.select("node", F.col("node").alias("component")).limit(0)
     tested = None
     while True:
-        placed = keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+        placed = keys.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component")).checkpoint()
         sizes = placed.groupBy("key").agg(F.count("*").alias("size"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-        open_keys = placed.join(sizes.select("key", "size"), "key")
+        open_keys = placed.join(sizes.select("key", "size"), "key").checkpoint()
         few, many = open_keys.where(F.col("size") <= SMALL_GROUP), open_keys.where(F.col("size") > SMALL_GROUP)
         pairs = few.alias("a").join(few.alias("b"), "key").where("a.node > b.node AND a.component != b.component").select(F.col("a.node").alias("node"), F.col("b.node").alias("hub"), F.lit(False).alias("more"))
         weights = many.groupBy("node").agg(F.sum("size").alias("weight"))
@@ -169,6 +169,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
         if tested is not None:
             stars = stars.join(tested, ["high", "low"], "left_anti")
         # Unlikely pairs matter only for what else resembles the hub less than each other.
+        stars = stars.checkpoint()
         stars = (
             stars.join(nodes.alias("a"), F.col("a.node") == stars.node).join(nodes.alias("b"), F.col("b.node") == stars.hub)
             .where(likely | F.col("more")).select("high", "low", stars.node, "hub", "more", likely.alias("likely")).checkpoint()
@@ -181,7 +182,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
         )
         found = seen.where("linked").select(F.col("high").alias("a"), F.col("low").alias("b"))
         groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(found)).checkpoint()
-        tested = seen.select("high", "low") if tested is None else tested.union(seen.select("high", "low"))
+        tested = seen.select("high", "low") if tested is None else tested.union(seen.select("high", "low")).checkpoint()
         keys = seen.select("node", "hub", F.explode("differences").alias("d")).select("node", F.xxhash64("hub", "d").alias("key")).distinct()
 
     joined = nodes.select("node", "first").join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
