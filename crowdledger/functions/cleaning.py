@@ -88,18 +88,16 @@ def clean_date(x: Column) -> Column:
     parts = F.split(text, "/", -1)
     y_txt, m_txt, d_txt = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
     shaped = text.rlike(r"^[0-9]+/[0-9]+/[0-9]+") & d_txt.rlike(r"^[0-9]+\z")
-    # Long digit runs cannot be a valid date; bounding the length keeps casts safe.
-    short = (F.length(y_txt) <= 9) & (F.length(m_txt) <= 9) & (F.length(d_txt) <= 9)
     y = y_txt.try_cast("long")
     m = m_txt.try_cast("long")
     d = d_txt.try_cast("long")
     in_range = (
-        (y + 1911 <= 9999) & m.between(1, 12) & d.between(1, 31)
+        (y <= 9999 - 1911) & m.between(1, 12) & d.between(1, 31)
     )
     real = F.try_make_timestamp_ntz(
-        (y + 1911).cast("int"), m.cast("int"), d.cast("int"), F.lit(0), F.lit(0), F.lit(0)
+        (F.when(y <= 9999, y) + 1911).cast("int"), m.try_cast("int"), d.try_cast("int"), F.lit(0), F.lit(0), F.lit(0)
     ).isNotNull()
-    ok = F.coalesce(shaped & short, F.lit(False))
+    ok = F.coalesce(shaped, F.lit(False))
     valid = F.when(ok, F.when(in_range, real)).otherwise(F.lit(False))
     return F.when(F.coalesce(valid, F.lit(False)), F.format_string("%d/%02d/%02d", y, m, d))
 

@@ -11,16 +11,16 @@ from pyspark.sql import functions as F
 ROC_OFFSET = 1911
 # Written as text so the literal does not depend on the session or host time zone.
 EPOCH = "1970-01-01 00:00:00"
-# Latest second representable as a four-digit-year timestamp (9999-12-31 23:59:59).
-MAX_EPOCH_SECONDS = 253402300799
+# Latest second that a timestamp in microseconds can hold.
+MAX_EPOCH_SECONDS = 9223372036854
 
 
 def roc_date(y: Column, m: Column, d: Column) -> Column:
     """Gregorian DATE for ROC year ``y``, month ``m``, day ``d``; NULL when not a real
     date or when the Gregorian year passes 9999."""
-    year = y + ROC_OFFSET
+    year = F.when(y <= 9999, y) + ROC_OFFSET
     ts = F.try_make_timestamp_ntz(
-        year.cast("int"), m.cast("int"), d.cast("int"), F.lit(0), F.lit(0), F.lit(0)
+        year.cast("int"), m.try_cast("int"), d.try_cast("int"), F.lit(0), F.lit(0), F.lit(0)
     )
     ok = (year <= 9999) & m.between(1, 12) & d.between(1, 31)
     return F.when(ok, ts.cast("date"))
@@ -42,7 +42,7 @@ def roc_period_bound(segment: Column) -> Column:
     trimmed = [F.btrim(F.get(parts, i)) for i in range(3)]
     digits = F.lit(True)
     for p in trimmed:
-        digits = digits & p.rlike(r"^[0-9]{1,9}\z")
+        digits = digits & p.rlike(r"^[0-9]+\z")
     y, m, d = (p.try_cast("long") for p in trimmed)
     shaped = F.coalesce(digits & (F.size(parts) == 3), F.lit(False))
     return F.when(shaped, roc_date(y, m, d))
@@ -52,7 +52,7 @@ def epoch_text_to_time(text: Column, tz: str = "UTC") -> Column:
     """Epoch seconds as text -> wall-clock TIMESTAMP_NTZ in zone ``tz``.
 
     Blank means the epoch itself. The text must already be validated as digits.
-    Seconds beyond year 9999 give NULL rather than an overflow.
+    Seconds beyond the range of timestamps (year 294247) give NULL.
     """
     trimmed = F.btrim(text, F.lit(" "))
     secs = F.when(trimmed == "", F.lit(0).cast("long")).otherwise(trimmed.try_cast("long"))

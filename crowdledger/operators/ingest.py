@@ -24,7 +24,7 @@ def _trim_spaces(c: Column) -> Column:
 
 
 def _digits(c: Column) -> Column:
-    return _trim_spaces(c).rlike(r"^[0-9]{1,18}\z")
+    return _trim_spaces(c).rlike(r"^[0-9]+\z")
 
 
 def accepted_condition() -> Column:
@@ -34,7 +34,7 @@ def accepted_condition() -> Column:
     for name in KEY_COLUMNS:
         ok = ok & _digits(F.col(name))
     time = _trim_spaces(F.col("time"))
-    ok = ok & ((time == "") | time.rlike(r"^[0-9]{1,18}\z"))
+    ok = ok & ((time == "") | time.rlike(r"^[0-9]+\z"))
     return F.coalesce(ok, F.lit(False))
 
 
@@ -56,9 +56,9 @@ def split_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _typed_keys() -> list[Column]:
     return [
         F.col("seq").alias("txn_no"),
-        _trim_spaces(F.col("page")).cast("long").alias("page"),
-        _trim_spaces(F.col("row")).cast("long").alias("row"),
-        _trim_spaces(F.col("col")).cast("long").alias("col"),
+        _trim_spaces(F.col("page")).try_cast("long").alias("page"),
+        _trim_spaces(F.col("row")).try_cast("long").alias("row"),
+        _trim_spaces(F.col("col")).try_cast("long").alias("col"),
     ]
 
 
@@ -109,11 +109,11 @@ def classify_rows(
         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
         "_ok",
         F.col("seq").alias("txn_no"),
-        guard(_trim_spaces(F.col("page")).cast("long")).alias("page"),
-        guard(_trim_spaces(F.col("row")).cast("long")).alias("row"),
-        guard(_trim_spaces(F.col("col")).cast("long")).alias("col"),
+        guard(_trim_spaces(F.col("page")).try_cast("long")).alias("page"),
+        guard(_trim_spaces(F.col("row")).try_cast("long")).alias("row"),
+        guard(_trim_spaces(F.col("col")).try_cast("long")).alias("col"),
         guard(cleaning.original_answer(F.col("ans"))).alias("original_ans"),
-        guard(_trim_spaces(F.col("user_id")).cast("long")).alias("user_id"),
+        guard(_trim_spaces(F.col("user_id")).try_cast("long")).alias("user_id"),
         guard(epoch_text_to_time(F.col("time"), tz)).alias("time"),
         *[F.when(~ok, F.col(c)).alias(f"raw_{c}") for c in RAW_KEY_COLUMNS],
     ).withColumn("_norm", cleaning.normalize_answer(F.col("original_ans")))

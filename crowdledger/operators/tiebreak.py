@@ -102,7 +102,7 @@ def threshold_winners(scores: DataFrame, min_rate: float = 0.8, nulls_first: boo
     tops = scores.groupBy(*CELL).agg(
         F.max(r).alias("_top"), F.count_if(F.col("guess_rate").isNull()).alias("_nulls")
     )
-    keep = (r == F.col("_top")) & (F.col("guess_rate") >= min_rate)
+    keep = (r == F.col("_top")) & (r >= min_rate)
     if nulls_first:
         keep = keep & (F.col("_nulls") == 0)
     return scores.join(tops, CELL).where(F.coalesce(keep, F.lit(False))).select(

@@ -108,7 +108,7 @@ def ingest_transcriptions(spark: SparkSession, raw: DataFrame, root: str, batch:
     return stored_submissions(spark, root)
 
 
-def merge_late_export(spark: SparkSession, late_raw: DataFrame, root: str, batch: str = "late") -> DataFrame:
+def merge_late_export(spark: SparkSession, late_raw: DataFrame, root: str, batch: str | None = None) -> DataFrame:
     """Upsert a later export into the stored submissions.
 
     A row of the later export is new only when no other batch holds its ``seq``,
@@ -118,6 +118,10 @@ def merge_late_export(spark: SparkSession, late_raw: DataFrame, root: str, batch
     export again, or after a stop part-way, gives the same table.
     """
     content = [c for c in late_raw.columns if c != "seq"]
+    if batch is None:
+        # Named by its rows: another export never replaces this one.
+        rows = late_raw.distinct().agg(F.count("*"), F.bit_xor(F.xxhash64(*late_raw.columns))).first()
+        batch = f"late-{rows[0]}-{(rows[1] or 0) & (1 << 64) - 1:016x}"
     once = late_raw.groupBy("seq").agg(F.min(F.struct(*content)).alias("_row")).select("seq", "_row.*")
     known = stored_loads(spark, root, exclude=batch).select(F.col("txn_no").alias("seq"))
     new = once.join(known, "seq", "left_anti")

@@ -107,6 +107,7 @@ def read_ledger_export(spark: SparkSession, path: str) -> DataFrame:
     df = (
         spark.read.schema(schemas.LEDGER_EXPORT)
         .option("header", True)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
