@@ -6,9 +6,11 @@ with two low bits of each minimum, a signature of five longs. Nodes that share a
 are candidates; the signatures' bit counts, corrected for chance agreement, drop the
 unlikely ones, and full shingle sets decide the rest. Groups are connected components.
 
-Within a band key every node is first compared with one hub only. What these links leave
-apart is then compared across components, so no link between two groups is missed and
-copies are not expanded into pairs.
+Within a band key every node is first compared with one hub only, the node that shares most
+keys with others. What these links leave apart is then compared across components. Before
+that, nodes go whose shingles occur too rarely in other components to reach the limit with
+any node there. So no link between two groups is missed, and neither copies nor large groups
+of near copies are expanded into pairs.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ MINIMA = BANDS * ROWS
 BITS = 2
 # Standard errors of the signature's estimate by which a candidate may fall below the limit.
 SLACK = 5.0
+# Times that nodes without a possible partner are taken out; each makes others' shingles rarer.
+PRUNINGS = 2
 
 _FACTORS = (mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = (mix(np.arange(1001, MINIMA + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)
@@ -107,6 +111,29 @@ def estimated_similarity(a: str, b: str) -> Column:
     return (1 - differing / MINIMA - chance) / (1 - chance)
 
 
+def _several_components(placed: DataFrame) -> DataFrame:
+    """Rows of the band keys that hold several components, with each key's largest component
+    as main and its smallest set's size as least."""
+    parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"), F.min("n").alias("n"))
+    keys = parts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.min("n").alias("least"), F.count("*").alias("parts"))
+    return placed.join(keys.where("parts > 1").drop("parts"), "band")
+
+
+def _linkable(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of the nodes that can still have a link into another component.
+
+    common is the number of a node's shingles that other components hold too. A link to a
+    set of m shingles needs percent / (100 + percent) * (n + m) of them, and m is at least
+    the key's smallest size and percent / 100 * n. Shingles are told apart by 32 bits here,
+    which can only raise common.
+    """
+    contents = apart.select("node", "component").distinct().join(sets, "node").select("node", "component", F.explode("shingles").alias("shingle")).withColumn("shingle", F.shiftright("shingle", 32).cast("int"))
+    foreign = contents.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
+    common = contents.join(foreign, "shingle").groupBy("node").agg(F.count("*").alias("common"))
+    needed = percent * F.greatest(100 * (F.col("n") + F.col("least")), (100 + percent) * F.col("n"))
+    return apart.select("band", "node", "n", "component", "least").join(common, "node").where(100 * (100 + percent) * F.col("common") >= needed).drop("least")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Group the rows of ``docs`` whose shingle sets have a Jaccard similarity of at least
     ``percent`` / 100, directly or through others.
@@ -128,9 +155,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
         .checkpoint()
     )
 
-    banded = nodes.select("node", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
-    members = banded.join(shared.select("band", "hub"), "band").checkpoint()
+    banded = nodes.select("node", "n", F.explode("bands").alias("band"))
+    members = (
+        banded.join(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band")
+        .groupBy("node").agg(F.first("n").alias("n"), F.sum("size").alias("weight"), F.collect_list("band").alias("bands"))
+        .select("node", "n", "weight", F.explode("bands").alias("band")).checkpoint()
+    )
+    hubs = members.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub")).select("band", F.col("hub.node").alias("hub"))
 
     limit = percent / 100
     equal = limit + (1 - limit) * 2.0**-BITS
@@ -142,7 +173,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
 
     likely = (estimated_similarity("a_bits", "b_bits") >= least) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
     stars = (
-        members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+        members.join(hubs, "band").where("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
         .join(side("a"), "a").join(side("b"), "b").where(likely).select("a", "b").checkpoint()
     )
 
@@ -163,15 +194,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
     links = confirmed(stars).checkpoint()
     groups = components(links).checkpoint()
 
+    placed = members.join(groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("component"))
+    apart = _several_components(placed).checkpoint()
+    for _ in range(PRUNINGS):
+        apart = _several_components(_linkable(apart, sets, percent)).checkpoint()
+
     # Members outside their band key's largest component, against those of other components.
-    placed = members.select("band", "node").join(groups, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
-    sizes = placed.groupBy("band", "component").count()
-    main = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = placed.join(main.select("band", "main"), "band").join(facts, "node").checkpoint()
-    a = apart.where("component != main").select("band", *[F.col(c).alias(f"a_{c}") for c in ("node", "component", "n", "bits")])
-    b = apart.select("band", *[F.col(c).alias(f"b_{c}") for c in ("node", "component", "n", "bits")])
+    apart = apart.join(nodes.select("node", "bits"), "node")
+    a = apart.where("component != main").select("band", *[F.col(c).alias(f"a_{c}") for c in ("node", "component", "n", "bits", "common")])
+    b = apart.select("band", *[F.col(c).alias(f"b_{c}") for c in ("node", "component", "n", "bits", "common")])
+    enough = (100 + percent) * F.least("a_common", "b_common") >= percent * (F.col("a_n") + F.col("b_n"))
     across = (
-        a.join(b, (a.band == b.band) & (F.col("a_component") != F.col("b_component")) & likely)
+        a.join(b, (a.band == b.band) & (F.col("a_component") != F.col("b_component")) & enough & likely)
         .select(F.greatest("a_node", "b_node").alias("a"), F.least("a_node", "b_node").alias("b")).distinct()
         .join(stars, ["a", "b"], "left_anti").checkpoint()
     )
