@@ -8,9 +8,9 @@ unlikely ones, and full shingle sets decide the rest. Groups are connected compo
 
 Within a band key every node is first compared with one hub only, the node that shares most
 keys with others. What these links leave apart is then compared across components. Before
-that, nodes go whose shingles occur too rarely in other components to reach the limit with
-any node there. So no link between two groups is missed, and neither copies nor large groups
-of near copies are expanded into pairs.
+that, nodes go that cannot reach the limit with any node of another component: too few of
+their shingles, or of their differences from the hub, occur there. So no link between two
+groups is missed, and neither copies nor large groups of near copies are expanded into pairs.
 """
 
 from __future__ import annotations
@@ -112,11 +112,9 @@ def estimated_similarity(a: str, b: str) -> Column:
 
 
 def _several_components(placed: DataFrame) -> DataFrame:
-    """Rows of the band keys that hold several components, with each key's largest component
-    as main and its smallest set's size as least."""
-    parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"), F.min("n").alias("n"))
-    keys = parts.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.min("n").alias("least"), F.count("*").alias("parts"))
-    return placed.join(keys.where("parts > 1").drop("parts"), "band")
+    """Rows of the band keys that hold several components, with each key's smallest set size as least."""
+    keys = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
+    return placed.join(keys.where("low < high").select("band", "least"), "band")
 
 
 def _linkable(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -134,6 +132,32 @@ def _linkable(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return apart.select("band", "node", "n", "component", "least").join(common, "node").where(100 * (100 + percent) * F.col("common") >= needed).drop("least")
 
 
+def _hub_differences(apart: DataFrame, hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Rows of the nodes that can have a link past their key's hub.
+
+    Of two linked nodes x and y in different components, one, say x, is not linked to the hub h.
+    So x differs from h in more than r * (|x| + |h|) shingles, with r = (100 - percent) /
+    (100 + percent), and from y in r * (|x| + |y|) at most. Then y shares with x more than
+    half of (y's differences from h) + r * (|h| - |y|). Nodes with so many differences that
+    other components hold too are close. Of the hub's component, only these are kept.
+
+    outside: not in the hub's component; differing, shared: the node's differences from the
+    hub, and how many of them other components hold.
+    """
+    rows = apart.join(hubs, "band")
+    either = F.array_union(F.array_except("x.shingles", "y.shingles"), F.array_except("y.shingles", "x.shingles"))
+    differences = (
+        rows.select("node", "hub", "component").distinct().alias("p")
+        .join(sets.alias("x"), F.col("p.node") == F.col("x.node")).join(sets.alias("y"), F.col("p.hub") == F.col("y.node"))
+        .select("p.node", "p.hub", "p.component", F.size("y.shingles").alias("hub_n"), either.alias("either"))
+        .select("node", "hub", "component", "hub_n", F.size("either").alias("differing"), F.explode("either").alias("shingle")).checkpoint()
+    )
+    foreign = differences.groupBy("hub", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hub", "shingle")
+    shared = differences.join(foreign, ["hub", "shingle"]).groupBy("node", "hub").agg(F.first("hub_n").alias("hub_n"), F.first("differing").alias("differing"), F.count("*").alias("shared"))
+    close = (100 + percent) * (2 * F.col("shared") - F.col("differing")) > (100 - percent) * (F.col("hub_n") - F.col("n"))
+    return rows.join(shared, ["node", "hub"]).withColumn("outside", F.col("component") != F.col("hub_component")).withColumn("close", close).where("outside OR close")
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """Group the rows of ``docs`` whose shingle sets have a Jaccard similarity of at least
     ``percent`` / 100, directly or through others.
@@ -199,11 +223,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
     for _ in range(PRUNINGS):
         apart = _several_components(_linkable(apart, sets, percent)).checkpoint()
 
-    # Members outside their band key's largest component, against those of other components.
-    apart = apart.join(nodes.select("node", "bits"), "node")
-    a = apart.where("component != main").select("band", *[F.col(c).alias(f"a_{c}") for c in ("node", "component", "n", "bits", "common")])
-    b = apart.select("band", *[F.col(c).alias(f"b_{c}") for c in ("node", "component", "n", "bits", "common")])
-    enough = (100 + percent) * F.least("a_common", "b_common") >= percent * (F.col("a_n") + F.col("b_n"))
+    hubs = hubs.join(groups.withColumnRenamed("node", "hub"), "hub", "left").select("band", "hub", F.coalesce("component", "hub").alias("hub_component"))
+    apart = _hub_differences(apart, hubs, sets, percent).join(nodes.select("node", "bits"), "node").checkpoint()
+
+    # Members outside the hub's component, against close ones of other components.
+    columns = ("node", "component", "n", "bits", "common", "differing", "shared")
+    a = apart.where("outside").select("band", *[F.col(c).alias(f"a_{c}") for c in columns])
+    b = apart.where("close").select("band", *[F.col(c).alias(f"b_{c}") for c in columns])
+    sizes = F.col("a_n") + F.col("b_n")
+    enough = ((100 + percent) * F.least("a_common", "b_common") >= percent * sizes) & (
+        (100 + percent) * (F.col("a_differing") + F.col("b_differing") - 2 * F.least("a_shared", "b_shared")) <= (100 - percent) * sizes
+    )
     across = (
         a.join(b, (a.band == b.band) & (F.col("a_component") != F.col("b_component")) & enough & likely)
         .select(F.greatest("a_node", "b_node").alias("a"), F.least("a_node", "b_node").alias("b")).distinct()
