@@ -10,7 +10,8 @@ Within a band key every node is first compared with one hub only, the node that
 keys with others. What these links leave apart is then compared across components. Before
 that, nodes go that cannot reach the limit with any node of another component: too few of
 their shingles, or of their differences from the hub, occur there. So no link between two
-groups is missed, and neither copies nor large groups of near copies are expanded into pairs.
+groups is missed, and most of a large group of near copies is never expanded into pairs. Nodes
+that share their edits but stay below the limit still are.
 """
 
 from __future__ import annotations
