@@ -24,8 +24,9 @@ from crowdledger.operators import (
 )
 from crowdledger.plans import pipeline
 from crowdledger.plans.consensus import ConsensusResult, consensus
-from crowdledger.session import checkpoint_dir, output_root
+from crowdledger.session import output_root
 from crowdledger.sources import sinks, tables
+from crowdledger.stage_tables import stored
 
 TRANSCRIPTIONS = "transcriptions.parquet"
 TRANSCRIPTIONS_LATE = "transcriptions_late.parquet"
@@ -52,10 +53,9 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned submissions, checkpointed: validation and voting read them in
-    several branches, and the checkpoint keeps cleaning to one pass."""
-    checkpoint_dir(spark)
-    return ingest.clean_submissions(_raw(spark, data_dir)).checkpoint(eager=True)
+    """Cleaned submissions as a stage table: validation and voting read them in
+    several branches, and the stored copy keeps cleaning to one pass."""
+    return stored(ingest.clean_submissions(_raw(spark, data_dir)))
 
 
 def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,7 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _page_dim(spark: SparkSession, data_dir: str) -> DataFrame:
-    checkpoint_dir(spark)
-    return dimensions.build_pages(_catalog(spark, data_dir)).checkpoint(eager=True)
+    return stored(dimensions.build_pages(_catalog(spark, data_dir)))
 
 
 def _context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ Stages and their shuffles: the submissions are read once, in one aggregation
 keyed by (cell, contributor) that yields each vote plus the contributor's
 submission count and first and last times on that cell. That table feeds the
 tally, grading, activity, work time and tie-break branches, so it is
-materialized once (a reliable checkpoint by default) and every branch reads the
+materialized once (a Parquet stage table by default) and every branch reads the
 stored copy. The tally and every per-cell figure are keyed by cell, contributor
 tables by contributor. The contributor table is small and is materialized the
 same way before the tie-break reads it.
@@ -32,7 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from crowdledger.operators import reliability, tiebreak, validation, voting
-from crowdledger.session import checkpoint_dir
+from crowdledger.stage_tables import stored
 
 
 @dataclass(frozen=True)
@@ -66,18 +66,12 @@ class ConsensusResult:
     cells: DataFrame
 
 
-def checkpointed(df: DataFrame, name: str) -> DataFrame:
-    """Default materializer: a reliable checkpoint in the session's checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def consensus(
     submissions: DataFrame,
     page_dim: DataFrame | None = None,
     profile: str | VotingProfile = "v4",
     log: str = "log10",
-    materialize: Callable[[DataFrame, str], DataFrame] | None = checkpointed,
+    materialize: Callable[[DataFrame, str], DataFrame] | None = lambda df, name: stored(df),
     min_support: int = 5,
 ) -> ConsensusResult:
     """Run the voting job under ``profile``.
