@@ -23,13 +23,6 @@ from crowdledger.session import checkpoint_dir
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _of_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id and text_key stand in ``rows``."""
-    keyed = docs.select(*COLUMNS, F.xxhash64(F.coalesce("text", F.lit(""))).alias("_key"))
-    rows = rows.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
-    return keyed.join(rows, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left_semi")
-
-
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     return judge_quality(docs.withColumn("_body", F.col("text")), text="_body").where("kept").select(*COLUMNS)
@@ -37,8 +30,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group with a shingle similarity of 0.8 or more."""
-    chosen = near_duplicates(docs, percent=80).where("chosen")
-    return _of_rows(docs, chosen).dropDuplicates(["doc_id", "_key"]).select(*COLUMNS)
+    chosen = near_duplicates(docs, percent=80).where("chosen").select(F.xxhash64("doc_id", "text_key").alias("_row"))
+    keyed = docs.select(*COLUMNS, F.xxhash64("doc_id", F.xxhash64(F.coalesce("text", F.lit("")))).alias("_row"))
+    return keyed.join(chosen, "_row", "left_semi").dropDuplicates(["_row"]).select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

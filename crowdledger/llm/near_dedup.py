@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from crowdledger.llm.components import components
 from crowdledger.llm.text_arrays import lower_ascii, mix, sequence_hashes, span_hashes, text_slices, word_spans
-from crowdledger.session import checkpoint_dir
+from crowdledger.stage_tables import StageTables
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 5
@@ -133,7 +133,18 @@ def _linkable(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return apart.select("band", "node", "n", "component", "least").join(common, "node").where(100 * (100 + percent) * F.col("common") >= needed).drop("least")
 
 
-def _hub_differences(apart: DataFrame, hubs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _hub_differences(apart: DataFrame, hubs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles that only one of a node and its key's hub has, one per row; differing is their number."""
+    either = F.array_union(F.array_except("x.shingles", "y.shingles"), F.array_except("y.shingles", "x.shingles"))
+    return (
+        apart.join(hubs, "band").select("node", "hub", "component").distinct().alias("p")
+        .join(sets.alias("x"), F.col("p.node") == F.col("x.node")).join(sets.alias("y"), F.col("p.hub") == F.col("y.node"))
+        .select("p.node", "p.hub", "p.component", F.size("y.shingles").alias("hub_n"), either.alias("either"))
+        .select("node", "hub", "component", "hub_n", F.size("either").alias("differing"), F.explode("either").alias("shingle"))
+    )
+
+
+def _past_hub(apart: DataFrame, hubs: DataFrame, differences: DataFrame, percent: int) -> DataFrame:
     """Rows of the nodes that can have a link past their key's hub.
 
     Of two linked nodes x and y in different components, one, say x, is not linked to the hub h.
@@ -145,18 +156,11 @@ def _hub_differences(apart: DataFrame, hubs: DataFrame, sets: DataFrame, percent
     outside: not in the hub's component; differing, shared: the node's differences from the
     hub, and how many of them other components hold.
     """
-    rows = apart.join(hubs, "band")
-    either = F.array_union(F.array_except("x.shingles", "y.shingles"), F.array_except("y.shingles", "x.shingles"))
-    differences = (
-        rows.select("node", "hub", "component").distinct().alias("p")
-        .join(sets.alias("x"), F.col("p.node") == F.col("x.node")).join(sets.alias("y"), F.col("p.hub") == F.col("y.node"))
-        .select("p.node", "p.hub", "p.component", F.size("y.shingles").alias("hub_n"), either.alias("either"))
-        .select("node", "hub", "component", "hub_n", F.size("either").alias("differing"), F.explode("either").alias("shingle")).checkpoint()
-    )
     foreign = differences.groupBy("hub", "shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("hub", "shingle")
     shared = differences.join(foreign, ["hub", "shingle"]).groupBy("node", "hub").agg(F.first("hub_n").alias("hub_n"), F.first("differing").alias("differing"), F.count("*").alias("shared"))
     close = (100 + percent) * (2 * F.col("shared") - F.col("differing")) > (100 - percent) * (F.col("hub_n") - F.col("n"))
-    return rows.join(shared, ["node", "hub"]).withColumn("outside", F.col("component") != F.col("hub_component")).withColumn("close", close).where("outside OR close")
+    outside = F.col("component") != F.col("hub_component")
+    return apart.join(hubs, "band").join(shared, ["node", "hub"]).withColumn("outside", outside).withColumn("close", close).where("outside OR close")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -169,22 +173,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
     with the same id cannot be told apart and are all kept or chosen together; a group of
     null ids only has a null component_id.
     """
-    checkpoint_dir(docs.sparkSession)
+    lasting, steps = StageTables(docs.sparkSession), StageTables(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_key"), F.col(text).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    rows = texts.mapInArrow(_features, f"id {id_type}, text_key long, n_shingles long, node long, bands array<long>, bits array<long>").checkpoint()
-    nodes = (
+    rows = lasting.store(texts.mapInArrow(_features, f"id {id_type}, text_key long, n_shingles long, node long, bands array<long>, bits array<long>"))
+    nodes = lasting.store(
         rows.where("node IS NOT NULL")
         .groupBy("node")
         .agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "text_key")).alias("first"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits"))
-        .checkpoint()
     )
 
     banded = nodes.select("node", "n", F.explode("bands").alias("band"))
-    members = (
+    members = steps.store(
         banded.join(banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1"), "band")
         .groupBy("node").agg(F.first("n").alias("n"), F.sum("size").alias("weight"), F.collect_list("band").alias("bands"))
-        .select("node", "n", "weight", F.explode("bands").alias("band")).checkpoint()
+        .select("node", "n", "weight", F.explode("bands").alias("band"))
     )
     hubs = members.groupBy("band").agg(F.max(F.struct("weight", "node")).alias("hub")).select("band", F.col("hub.node").alias("hub"))
 
@@ -197,16 +200,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
         return facts.select(*[F.col(c).alias(f"{name}_{c}" if c != "node" else name) for c in facts.columns])
 
     likely = (estimated_similarity("a_bits", "b_bits") >= least) & (100 * F.least("a_n", "b_n") >= percent * F.greatest("a_n", "b_n"))
-    stars = (
+    stars = steps.store(
         members.join(hubs, "band").where("node != hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-        .join(side("a"), "a").join(side("b"), "b").where(likely).select("a", "b").checkpoint()
+        .join(side("a"), "a").join(side("b"), "b").where(likely).select("a", "b")
     )
 
     # Shingle sets of the nodes that any comparison can touch, from one text of each.
-    compared = members.select("node").distinct().join(nodes.select("node", "first.id", "first.text_key"), "node")
-    sets = (
-        texts.alias("t").join(compared.alias("c"), F.col("t.id").eqNullSafe(F.col("c.id")) & (F.col("t.text_key") == F.col("c.text_key")))
-        .select("c.node", "t.text").mapInArrow(_sets, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
+    compared = members.select("node").distinct().join(nodes.select("node", F.xxhash64("first.id", "first.text_key").alias("row_key")), "node")
+    sets = steps.store(
+        texts.select(F.xxhash64("id", "text_key").alias("row_key"), "text").join(compared, "row_key").dropDuplicates(["row_key"])
+        .select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -216,16 +219,17 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
             .where(100 * common >= percent * (F.size("x.shingles") + F.size("y.shingles") - common)).select("a", "b")
         )
 
-    links = confirmed(stars).checkpoint()
-    groups = components(links).checkpoint()
+    links = steps.store(confirmed(stars))
+    groups = lasting.store(components(links))
 
     placed = members.join(groups, "node", "left").select("band", "node", "n", F.coalesce("component", "node").alias("component"))
-    apart = _several_components(placed).checkpoint()
+    apart = steps.store(_several_components(placed))
     for _ in range(PRUNINGS):
-        apart = _several_components(_linkable(apart, sets, percent)).checkpoint()
+        apart = steps.store(_several_components(_linkable(apart, sets, percent)))
 
     hubs = hubs.join(groups.withColumnRenamed("node", "hub"), "hub", "left").select("band", "hub", F.coalesce("component", "hub").alias("hub_component"))
-    apart = _hub_differences(apart, hubs, sets, percent).join(nodes.select("node", "bits"), "node").checkpoint()
+    differences = steps.store(_hub_differences(apart, hubs, sets))
+    apart = steps.store(_past_hub(apart, hubs, differences, percent).join(nodes.select("node", "bits"), "node"))
 
     # Members outside the hub's component, against close ones of other components.
     columns = ("node", "component", "n", "bits", "common", "differing", "shared")
@@ -235,13 +239,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text: str = "text", id_c
     enough = ((100 + percent) * F.least("a_common", "b_common") >= percent * sizes) & (
         (100 + percent) * (F.col("a_differing") + F.col("b_differing") - 2 * F.least("a_shared", "b_shared")) <= (100 - percent) * sizes
     )
-    across = (
+    across = steps.store(
         a.join(b, (a.band == b.band) & (F.col("a_component") != F.col("b_component")) & enough & likely)
         .select(F.greatest("a_node", "b_node").alias("a"), F.least("a_node", "b_node").alias("b")).distinct()
-        .join(stars, ["a", "b"], "left_anti").checkpoint()
+        .join(stars, ["a", "b"], "left_anti")
     )
     if not across.isEmpty():
-        groups = components(links.union(confirmed(across))).checkpoint()
+        groups = lasting.store(components(links.union(confirmed(across))))
+    steps.remove()
 
     joined = nodes.select("node", "first").join(groups, "node", "left").select("node", "first", F.coalesce("component", "node").alias("component"))
     heads = joined.groupBy("component").agg(F.min("first").alias("head"))
