@@ -53,15 +53,6 @@ def split_rows(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted_rows(raw), quarantine_rows(raw)
 
 
-def _typed_keys() -> list[Column]:
-    return [
-        F.col("seq").alias("txn_no"),
-        _trim_spaces(F.col("page")).try_cast("long").alias("page"),
-        _trim_spaces(F.col("row")).try_cast("long").alias("row"),
-        _trim_spaces(F.col("col")).try_cast("long").alias("col"),
-    ]
-
-
 def normalize_answers(raw: DataFrame) -> DataFrame:
     """Accepted rows with ``original_ans`` (trimmed, apostrophes removed) and ``ans``
     (that text with full-width digits folded), before any field rule."""
@@ -159,11 +150,6 @@ def field_answers(submissions: DataFrame, codes: tuple[int, ...]) -> DataFrame:
     return submissions.where(F.col("col").isin(*codes)).select("txn_no", "ans")
 
 
-def distinct_cells(submissions: DataFrame) -> DataFrame:
-    """Every cell with any submission, whatever its answers."""
-    return submissions.select("page", "row", "col").distinct()
-
-
 def dataset_summary(submissions: DataFrame) -> DataFrame:
     """Distinct cells, distinct contributors and submissions, exactly."""
     return submissions.agg(

@@ -124,11 +124,3 @@ def user_work_time(validated: DataFrame) -> DataFrame:
     span = validated.groupBy("user_id").agg(F.min("time").alias("_first"), F.max("time").alias("_last"))
     minutes = F.timestamp_diff("SECOND", F.col("_first"), F.col("_last")).cast("double") / 60.0
     return span.select("user_id", minutes.alias("work_time"))
-
-
-def user_profiles(ranked: DataFrame, work_time: DataFrame) -> DataFrame:
-    """The published contributor table: counts, accuracy, rank, score, work time."""
-    return ranked.join(work_time, "user_id", "inner").select(
-        "user_id", "input_cnt", "valid_input_cnt", "correct_cnt", "odd_input_cnt",
-        "correct_rate", "rank", "score", "work_time",
-    )

@@ -53,22 +53,18 @@ def suppress_rare_categories(ext: DataFrame, min_count: int = 5) -> DataFrame:
     few partial counts instead of one large group.
     """
     triple = ["ans1", "ans", "txn_code_c"]
-    category_rows = ext.where(F.col("col") == 3)
+    is_category = F.col("col") == 3
     common = (
-        category_rows.groupBy(*triple)
+        ext.where(is_category)
+        .groupBy(*triple)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= min_count)
         .select(*[F.col(c).alias(f"_c_{c}") for c in triple], F.lit(True).alias("_common"))
     )
-    cond = [F.col(c) == F.col(f"_c_{c}") for c in triple]
-    checked = category_rows.join(common, cond[0] & cond[1] & cond[2], "left").select(
-        *[c for c in SUBMISSION_COLUMNS if c != "ans"],
-        F.when(F.col("_common"), F.col("ans1")).alias("ans"),
+    same = [F.col(c) == F.col(f"_c_{c}") for c in triple]
+    return ext.join(common, is_category & same[0] & same[1] & same[2], "left").select(
+        *[F.when(~is_category | F.col("_common"), F.col("ans1")).alias("ans") if c == "ans" else c for c in SUBMISSION_COLUMNS]
     )
-    others = ext.where(F.col("col") != 3).select(
-        *[c for c in SUBMISSION_COLUMNS if c != "ans"], F.col("ans1").alias("ans")
-    )
-    return checked.unionByName(others).select(*SUBMISSION_COLUMNS)
 
 
 def validate(submissions: DataFrame, page_dim: DataFrame, min_count: int = 5) -> DataFrame:

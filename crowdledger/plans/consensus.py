@@ -78,7 +78,7 @@ def consensus(
 
     ``materialize(df, name)`` stores an intermediate that several branches read
     (``voters``, the per-(cell, contributor) table behind the votes; ``summary``,
-    one row per cell; ``user_info``) and returns the stored copy; pass ``None``
+    one row per cell; ``stats`` and ``user_info``, one row per contributor) and returns the stored copy; pass ``None``
     to keep the whole job one lazy plan.
     """
     prof = PROFILES[profile] if isinstance(profile, str) else profile
@@ -100,7 +100,8 @@ def consensus(
     winners = voting.plurality_winners(summary)
 
     # Activity, accuracy and work time in one pass over the voter table.
-    stats = reliability.contributor_stats(voters, summary, invalid_votes=prof.invalid_votes)
+    # Ranking reads the figures twice.
+    stats = store(reliability.contributor_stats(voters, summary, invalid_votes=prof.invalid_votes), "stats")
     user_info = store(reliability.rank_users(stats), "user_info")
 
     undecided = tiebreak.undecided_votes(votes, winners)

@@ -14,6 +14,7 @@ import tempfile
 from pyspark.sql import SparkSession
 
 OUTPUT_ROOT_CONF = "crowdledger.output.root"
+INPUT_PARTITIONS_CONF = "crowdledger.input.partitions"
 
 # Settings that suit the pipeline at any scale: adaptive execution re-plans joins
 # and partition counts from runtime sizes, and splits skewed join partitions.

@@ -10,34 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crowdledger import schemas
+from crowdledger.session import INPUT_PARTITIONS_CONF
 from crowdledger.sources.sinks import READ_NULL_MARKER
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, key: str | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the session's
-    parallelism) when the scan yields fewer, e.g. one large row group.
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """``df`` dealt over ``crowdledger.input.partitions`` tasks by ``key``; unchanged where
+    that setting is missing.
 
-    Cleaning is CPU-bound per row, so a scan of a few splits would leave most cores
-    idle. A large input already has many splits and is returned unchanged, with
-    no extra shuffle.
+    For exports of a few large row groups: cleaning is CPU-bound per row, so their scan
+    would leave most cores idle. Exports of many row groups need no such shuffle.
     """
-    spark = df.sparkSession
-    try:
-        wanted = min_partitions or spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (remote clients) keep the scan as it is.
-        return df
-    if splits >= wanted:
-        return df
-    # Hashing a key (every column by default) needs no sort to make the split
-    # repeatable, unlike a round-robin split.
-    return df.repartition(wanted, *([key] if key else df.columns))
+    tasks = df.sparkSession.conf.get(INPUT_PARTITIONS_CONF, None)
+    return df.repartition(int(tasks), key) if tasks else df
 
 
 def read_transcriptions(spark: SparkSession, path: str, spread_rows: bool = True) -> DataFrame:
     """The transcription export as stored (Parquet), with its declared text schema,
-    spread over the session's parallelism when the files give too few splits."""
+    spread over tasks as the session asks (see ``spread``)."""
     df = spark.read.schema(schemas.TRANSCRIPTIONS).parquet(path)
     return spread(df, key="seq") if spread_rows else df
 
