@@ -3,7 +3,7 @@
 The tree keeps a context if it is frequent enough and what follows it differs, by
 Kullback-Leibler divergence, from what follows the longest shorter context that was kept.
 Next-byte distributions are smoothed with that shorter context's. A text is scored with the
-longest kept context at every byte.
+longest kept context at every byte, so words that training never met are spelled out in full.
 
 Counts come from all training texts. The least frequency of a context bounds the tree: at
 most 1 / ``least_share`` contexts of each length, however large the corpus.
@@ -16,15 +16,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdledger.llm.byte_contexts import DEPTH, END, BackoffModel, count_contexts, mask, packed_contexts
+from crowdledger.llm.byte_contexts import DEPTH, BackoffModel, count_contexts, mask, packed_contexts
 from crowdledger.llm.chunks import chunk_texts, deal, range_bits, ranges_of
 from crowdledger.llm.text_arrays import distinct, lower_ascii, span_hashes, word_spans
 from crowdledger.session import checkpoint_dir
 
 LEAST_SHARE = 1e-5
 LEAST_DIVERGENCE = 0.01
-# Shares of the spelled probability in a word's, and of the symbol for unseen words.
-SPELLED, UNSEEN = 0.1, 0.1
 
 
 def frequent_contexts(grams: DataFrame, least_share: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
@@ -100,7 +98,7 @@ def _words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
 def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", least_share: float = LEAST_SHARE, least_divergence: float = LEAST_DIVERGENCE) -> DataFrame:
     """``docs`` without the text, with the model's log10-probability of each as ``score``.
 
-    Both models learn from the rows where ``learn`` holds; A-Z count as a-z. ``base_score`` is the
+    The score is the sum over all bytes, spaces and end of the tree's own probabilities. Both models learn from the rows where ``learn`` holds; A-Z count as a-z. ``base_score`` is the
     log10-probability by word frequencies alone (add one half), for comparison, with n_tokens (words
     and an end), n_known (those met in training) and train_tokens. Null texts are empty and have
     one token. Input columns with these names are replaced.
@@ -110,8 +108,6 @@ def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", l
     grams = count_contexts(docs.where(learn).select(F.col(text).alias("text")), lower=True).checkpoint()
     contexts = frequent_contexts(grams, least_share)
     tree = docs.sparkSession.sparkContext.broadcast(grow_tree(contexts, least_divergence))
-    # Every training token ends in a space or an end symbol.
-    trained = float(sum(n for gram, n in zip(*contexts.get(0, ([], []))) if gram in (0x20, END)))
 
     names = [c for c in docs.columns if c != text]
     dealt, size = deal(docs.withColumn("_learn", F.coalesce(learn, F.lit(False))), text)
@@ -129,17 +125,14 @@ def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", l
         keys, _, place = distinct(tokens)
         told = dict(zip(replies["range"].to_pylist(), replies["counts"]))
         counts = np.concatenate([np.frombuffer(told[k].as_buffer(), dtype=np.int64) for k, _, _ in ranges_of(keys, bits)])[place]
-        contexts, _, begin = packed_contexts(data, offsets)
+        contexts, bounds, _ = packed_contexts(data, offsets)
         different, _, spot = distinct(contexts)
-        spelled = np.add.reduceat(tree.value.log10_of(different)[spot], begin)
-        if trained:
-            seen = np.where(counts > 0, (1 - SPELLED - UNSEEN) * counts / trained, UNSEEN)
-            spelled = np.log10(seen + SPELLED * 10.0**spelled)
+        spelled = np.add.reduceat(tree.value.log10_of(different)[spot], bounds[:-1])
         return (
             table.select(names).append_column("n_tokens", pa.array(np.diff(first).astype(np.int64)))
             .append_column("n_known", pa.array(np.add.reduceat((counts > 0).astype(np.int64), first[:-1])))
             .append_column("_sum", pa.array(np.add.reduceat(np.log10(counts + 0.5), first[:-1])))
-            .append_column("score", pa.array(np.add.reduceat(spelled, first[:-1])))
+            .append_column("score", pa.array(spelled))
         )
 
     by_chunk = dealt.groupBy("_chunk")
