@@ -28,7 +28,7 @@ def mask(length: int) -> int:
     return (1 << (8 * length)) - 1
 
 
-def packed_contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def packed_contexts(data: np.ndarray, offsets: np.ndarray, depth: int = DEPTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every position's packed context and byte, where each text's positions begin, and where each
     token's do: a text's words with their spaces, then its end symbol."""
     starts, ends, first = word_spans(data, offsets)
@@ -44,7 +44,7 @@ def packed_contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     bounds = np.concatenate([[0], stops[last] + 1])
     place = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
     keys = stream.astype(np.uint64)
-    for back in range(1, DEPTH + 1):
+    for back in range(1, depth + 1):
         before = np.empty_like(stream)
         before[back:], before[:back] = stream[:-back], 0
         before[place == back - 1] = END

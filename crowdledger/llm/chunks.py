@@ -17,12 +17,12 @@ from crowdledger.llm.text_arrays import text_slices
 CHUNK_BYTES = 1_500_000
 
 
-def deal(docs: DataFrame, text: str) -> tuple[DataFrame, int]:
+def deal(docs: DataFrame, text: str, chunk_bytes: int = CHUNK_BYTES) -> tuple[DataFrame, int]:
     """``docs`` with the text as _text and a chunk number as _chunk, and the texts' total bytes."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     hashed = [F.col(f"`{c}`") for c in docs.columns if "map<" not in docs.schema[c].dataType.simpleString()]
     names = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    return docs.select(*names, F.col(text).alias("_text"), F.pmod(F.xxhash64(*hashed), F.lit(size // CHUNK_BYTES + 1)).alias("_chunk")), size
+    return docs.select(*names, F.col(text).alias("_text"), F.pmod(F.xxhash64(*hashed), F.lit(size // chunk_bytes + 1)).alias("_chunk")), size
 
 
 def range_bits(hashes: int, most: int = 1_000_000) -> int:

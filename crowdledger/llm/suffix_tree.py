@@ -5,58 +5,180 @@ Kullback-Leibler divergence, from what follows the longest shorter context that
 Next-byte distributions are smoothed with that shorter context's. A text is scored with the
 longest kept context at every byte, so words that training never met are spelled out in full.
 
-Counts come from all training texts. The least frequency of a context bounds the tree: at
-most 1 / ``least_share`` contexts of each length, however large the corpus.
+Counts come from all training texts, and a context needs the same few occurrences however
+large the corpus is, so the tree grows with it. The tree lies in parts. Every task has the
+few contexts that are common everywhere; below them, each range of contexts has its own
+subtrees, grows them from the counts of all chunks of texts and answers what the chunks ask.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crowdledger.llm.byte_contexts import DEPTH, BackoffModel, count_contexts, mask, packed_contexts
+from crowdledger.llm.byte_contexts import BackoffModel, mask, packed_contexts
 from crowdledger.llm.chunks import chunk_texts, deal, range_bits, ranges_of
-from crowdledger.llm.text_arrays import distinct, lower_ascii, span_hashes, word_spans
+from crowdledger.llm.text_arrays import distinct, lower_ascii, mix, span_hashes, text_slices, word_spans
 from crowdledger.session import checkpoint_dir
 
-LEAST_SHARE = 1e-5
+# Bytes of context: with the byte after it, a context fills a 64-bit integer.
+LONGEST = 7
+LEAST_COUNT = 30
 LEAST_DIVERGENCE = 0.01
+# A context is common from this share of a sample's bytes. That only decides where its counts lie.
+COMMON = 1e-3
+SAMPLE_BYTES = 4_000_000
+# The more text a chunk has, the more of its contexts repeat, and the less it asks.
+TREE_CHUNK_BYTES = 4_000_000
+
+
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The distinct contexts with a byte of each slice of ``texts``, and their counts."""
+    for _, _, data, offsets in text_slices(texts):
+        keys, _, place = distinct(packed_contexts(lower_ascii(data), offsets, LONGEST)[0])
+        yield keys, np.bincount(place)
+
+
+def _first_rare(grams: np.ndarray, common: list[np.ndarray]) -> np.ndarray:
+    """Length of each gram's shortest context that is not common; LONGEST + 1 if all are."""
+    length, rows = np.zeros(len(grams), dtype=np.int64), np.arange(len(grams))
+    for k, contexts in enumerate(common):
+        length[rows] = k
+        if not len(contexts):
+            return length
+        context = (grams[rows] >> np.uint64(8)) & np.uint64(mask(k))
+        rows = rows[contexts[np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)] == context]
+    length[rows] = LONGEST + 1
+    return length
+
+
+def common_contexts(texts: DataFrame, size: int) -> list[np.ndarray]:
+    """For each length from 0, the sorted contexts that are common in a sample of ``texts`` (text)."""
+    sample = texts.where(F.rand(7) < SAMPLE_BYTES / max(size, 1)).toArrow()["text"]
+    found = [x for part in sample.chunks for x in _grams(part)]
+    common = [np.zeros(1, dtype=np.uint64)]
+    for k in range(1, LONGEST + 1):
+        contexts, _, place = distinct(np.concatenate([np.empty(0, np.uint64), *[(g >> np.uint64(8)) & np.uint64(mask(k)) for g, _ in found]]))
+        sums = np.bincount(place, weights=np.concatenate([np.empty(0), *[n for _, n in found]]), minlength=len(contexts))
+        common.append(contexts[sums >= COMMON * sums.sum()])
+    return common
+
 
+def count_common(texts: DataFrame, common: list[np.ndarray]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length, the common contexts with a byte in order, and their counts in all of ``texts``."""
 
-def frequent_contexts(grams: DataFrame, least_share: float) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """For each context length, the grams of its frequent contexts in order, and their counts."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    lengths = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), F.col("gram").bitwiseAND(F.lit(mask(k + 1))).alias("gram")) for k in range(DEPTH + 1)]))
-    all_lengths = grams.select(lengths.alias("g"), "n").groupBy("g.k", "g.gram").agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("gram", 8))
-    frequent = all_lengths.groupBy("k", "context").agg(F.sum("n").alias("all")).where(F.col("all") >= least_share * total)
-    found = all_lengths.join(frequent, ["k", "context"]).select("k", "gram", "n").toPandas().sort_values(["k", "gram"])
-    return {k: (x.gram.to_numpy(np.uint64), x.n.to_numpy(float)) for k, x in found.groupby("k")}
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for grams, n in _grams(batch.column(0)):
+                rare = _first_rare(grams, common)
+                for k in range(LONGEST + 1):
+                    keys, _, place = distinct(grams[rare > k] & np.uint64(mask(k + 1)))
+                    sums = np.bincount(place, weights=n[rare > k], minlength=len(keys)).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), k)), pa.array(keys.view(np.int64)), pa.array(sums)], names=["k", "gram", "n"])
 
+    found = texts.mapInArrow(count, "k long, gram long, n long").groupBy("k", "gram").agg(F.sum("n").alias("n")).toPandas()
+    found["gram"] = found.gram.to_numpy(np.int64).view(np.uint64)
+    return {k: (x.gram.to_numpy(np.uint64), x.n.to_numpy(float)) for k, x in found.sort_values(["k", "gram"]).groupby("k")}
 
-def grow_tree(counts: dict[int, tuple[np.ndarray, np.ndarray]], least_divergence: float) -> BackoffModel:
+
+def _level(grams: np.ndarray, n: np.ndarray, below: np.ndarray, least_count: int, least_divergence: float) -> tuple[np.ndarray, ...]:
+    """For sorted contexts of one length with a byte, their counts and their probabilities after the
+    shorter context: where each context starts, each gram's context, which contexts are kept,
+    the weight of the shorter context, and the smoothed probabilities."""
+    contexts = grams >> np.uint64(8)
+    first = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
+    row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(grams))))
+    total, size = np.add.reduceat(n, first), np.add.reduceat((n > 0).astype(float), first)
+    share = n / np.maximum(total, 1)[row]
+    divergence = np.add.reduceat(share * np.log(np.where(n > 0, share, 1) / below), first)
+    # As much weight for the shorter context as there are different next bytes.
+    every = np.maximum(total + size, 1)
+    return first, row, (total >= max(least_count, 1)) & (divergence >= least_divergence), size / every, (n + size[row] * below) / every[row]
+
+
+def grow_tree(counts: dict[int, tuple[np.ndarray, np.ndarray]], least_count: int, least_divergence: float) -> BackoffModel:
     """The tree over the contexts whose next bytes diverge from their kept suffix's."""
     single = np.full(256, 0.5)
     if 0 in counts:
         np.add.at(single, counts[0][0].astype(np.int64), counts[0][1])
     model = BackoffModel(np.log10(single / single.sum()), [])
-    for k in range(1, DEPTH + 1):
+    for k in range(1, LONGEST + 1):
         grams, n = counts.get(k, (np.empty(0, np.uint64), np.empty(0)))
-        contexts, first, size = np.unique(grams >> np.uint64(8), return_index=True, return_counts=True)
-        if len(contexts):
-            total, below = np.add.reduceat(n, first), 10.0 ** model.log10_of(grams)
-            row = np.repeat(np.arange(len(contexts)), size)
-            share = n / total[row]
-            keep = np.add.reduceat(share * np.log(share / below), first) >= least_divergence
-            # As much weight for the shorter context as there are different next bytes.
-            logs = np.log10((n + size[row] * below) / (total + size)[row])
-            model.levels.append((contexts[keep], np.log10(size / (total + size))[keep], grams[keep[row]], logs[keep[row]]))
+        if len(grams):
+            first, row, keep, backoff, p = _level(grams, n, 10.0 ** model.log10_of(grams), least_count, least_divergence)
+            kept = keep[row]
+            model.levels.append(((grams[first] >> np.uint64(8))[keep], np.log10(backoff[keep]), grams[kept], np.log10(p[kept])))
         else:
-            model.levels.append((contexts, n, grams, n))
+            model.levels.append((grams, n, grams, n))
     return model
 
 
+def grow_below(grams: np.ndarray, n: np.ndarray, common: list[np.ndarray], top: BackoffModel, least_count: int, least_divergence: float) -> np.ndarray:
+    """Log10-probabilities of distinct ``grams`` by the whole tree, which is ``top`` and the subtrees of
+    their rarer contexts. All grams of such a context are given, with their training counts."""
+    logs, rare = top.log10_of(grams), _first_rare(grams, common)
+    for k in range(1, LONGEST + 1):
+        rows = np.flatnonzero(rare <= k)
+        if len(rows):
+            keys, at, place = distinct(grams[rows] & np.uint64(mask(k + 1)))
+            below = 10.0 ** logs[rows[at]]
+            _, row, keep, _, p = _level(keys, np.bincount(place, weights=n[rows], minlength=len(keys)), below, least_count, least_divergence)
+            logs[rows] = np.log10(np.where(keep[row], p, below))[place]
+    return logs
+
+
+def _turn(grams: np.ndarray) -> np.ndarray:
+    """The newest byte of the context first, then the older ones, then the byte after it. In this order
+    grams with the same kept context are neighbours, so they and their answers compress well."""
+    swapped = grams.byteswap()
+    return (swapped << np.uint64(8)) | (swapped >> np.uint64(56))
+
+
+def _turn_back(turned: np.ndarray) -> np.ndarray:
+    return ((turned >> np.uint64(8)) | (turned << np.uint64(56))).byteswap()
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """The number of values, then compressed their first bytes, their second bytes and so on."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
+    packed, size = data.as_buffer(), np.dtype(kind).itemsize
+    planes = pa.decompress(packed[8:], size * int.from_bytes(packed[:8].to_pybytes(), "little"), codec="zstd")
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
+def _by_range(turned: np.ndarray, common: list[np.ndarray], bits: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order of ``turned`` grams by range, and (range, begin, end) in it. Contexts with the same
+    shortest rare context share a range. The ranges are negative, beside those of words."""
+    grams = _turn_back(turned)
+    rare = np.minimum(_first_rare(grams, common), LONGEST)
+    masks = np.array([mask(k) for k in range(LONGEST + 1)], dtype=np.uint64)
+    hashes = mix(((grams >> np.uint64(8)) & masks[rare]) + (rare.astype(np.uint64) << np.uint64(60)))
+    ranges = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams), dtype=np.int64)
+    order = np.argsort(ranges, kind="stable")
+    found, begin = np.unique(ranges[order], return_index=True)
+    return order, list(zip((-1 - found).tolist(), begin.tolist(), [*begin[1:].tolist(), len(grams)]))
+
+
+def _ask_tree(chunk: int, turned: np.ndarray, counts: np.ndarray, common: list[np.ndarray], bits: int) -> pa.Table:
+    """A chunk's distinct contexts with a byte by range, with their counts in training texts."""
+    order, parts = _by_range(turned, common, bits)
+    turned, counts = turned[order], counts[order].astype(np.uint32)
+    return pa.table({
+        "range": pa.array([k for k, _, _ in parts], pa.int64()),
+        "chunk": pa.array([chunk] * len(parts), pa.int64()),
+        "words": pa.array([_pack(turned[a:b]) for _, a, b in parts], pa.binary()),
+        "counts": pa.array([_pack(counts[a:b]) for _, a, b in parts], pa.binary()),
+    })
+
+
 def _ask(chunk: int, words: np.ndarray, learn: np.ndarray, bits: int) -> pa.Table:
     """A chunk's distinct words by hash range, with their counts in training texts."""
     keys, _, place = distinct(words)
@@ -95,7 +217,7 @@ def _words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, offsets, tokens, first + np.arange(len(first))
 
 
-def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", least_share: float = LEAST_SHARE, least_divergence: float = LEAST_DIVERGENCE) -> DataFrame:
+def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", least_count: int = LEAST_COUNT, least_divergence: float = LEAST_DIVERGENCE) -> DataFrame:
     """``docs`` without the text, with the model's log10-probability of each as ``score``.
 
     The score is the sum over all bytes, spaces and end of the tree's own probabilities. Both models learn from the rows where ``learn`` holds; A-Z count as a-z. ``base_score`` is the
@@ -105,18 +227,31 @@ def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", l
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.drop("n_tokens", "n_known", "train_tokens", "base_score", "score")
-    grams = count_contexts(docs.where(learn).select(F.col(text).alias("text")), lower=True).checkpoint()
-    contexts = frequent_contexts(grams, least_share)
-    tree = docs.sparkSession.sparkContext.broadcast(grow_tree(contexts, least_divergence))
-
     names = [c for c in docs.columns if c != text]
-    dealt, size = deal(docs.withColumn("_learn", F.coalesce(learn, F.lit(False))), text)
-    bits = range_bits(size // 20)
+    dealt, size = deal(docs.withColumn("_learn", F.coalesce(learn, F.lit(False))), text, TREE_CHUNK_BYTES)
+    bits, tree_bits = range_bits(size // 20), range_bits(size // 2, most=4_000_000)
+    texts = docs.where(learn).select(F.col(text).alias("text"))
+    common = common_contexts(texts, size)
+    shared = docs.sparkSession.sparkContext.broadcast((common, grow_tree(count_common(texts, common), least_count, least_divergence)))
 
     def ask(table: pa.Table) -> pa.Table:
-        _, _, tokens, first = _words(table)
-        learns = table["_learn"].to_numpy().astype(float)
-        return _ask(table["_chunk"][0].as_py(), tokens, np.repeat(learns, np.diff(first)), bits)
+        data, offsets, tokens, first = _words(table)
+        learns, chunk = table["_learn"].to_numpy().astype(float), table["_chunk"][0].as_py()
+        contexts, bounds, _ = packed_contexts(data, offsets, LONGEST)
+        grams, _, place = distinct(_turn(contexts))
+        counts = np.bincount(place, weights=np.repeat(learns, np.diff(bounds)), minlength=len(grams))
+        return pa.concat_tables([_ask(chunk, tokens, np.repeat(learns, np.diff(first)), bits), _ask_tree(chunk, grams, counts, shared.value[0], tree_bits)])
+
+    def tell(asked: pa.Table) -> pa.Table:
+        if asked["range"][0].as_py() >= 0:
+            return _tell(asked)
+        grams = [_unpack(x, np.uint64) for x in asked["words"]]
+        keys, _, place = distinct(np.concatenate(grams))
+        counts = np.bincount(place, weights=np.concatenate([_unpack(x, np.uint32) for x in asked["counts"]]), minlength=len(keys))
+        logs = grow_below(_turn_back(keys), counts, *shared.value, least_count, least_divergence).astype(np.float32)[place]
+        ends, none = np.cumsum([len(g) for g in grams]), pa.array([0] * len(grams))
+        told = pa.array([_pack(logs[b - len(g) : b]) for g, b in zip(grams, ends)], pa.binary())
+        return pa.table({"range": asked["range"], "chunk": asked["chunk"], "counts": told, "tokens": none, "different": none})
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
@@ -125,9 +260,12 @@ def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", l
         keys, _, place = distinct(tokens)
         told = dict(zip(replies["range"].to_pylist(), replies["counts"]))
         counts = np.concatenate([np.frombuffer(told[k].as_buffer(), dtype=np.int64) for k, _, _ in ranges_of(keys, bits)])[place]
-        contexts, bounds, _ = packed_contexts(data, offsets)
-        different, _, spot = distinct(contexts)
-        spelled = np.add.reduceat(tree.value.log10_of(different)[spot], bounds[:-1])
+        contexts, bounds, _ = packed_contexts(data, offsets, LONGEST)
+        grams, _, spot = distinct(_turn(contexts))
+        order, parts = _by_range(grams, shared.value[0], tree_bits)
+        logs = np.empty(len(grams))
+        logs[order] = np.concatenate([_unpack(told[k], np.float32) for k, _, _ in parts])
+        spelled = np.add.reduceat(logs[spot], bounds[:-1])
         return (
             table.select(names).append_column("n_tokens", pa.array(np.diff(first).astype(np.int64)))
             .append_column("n_known", pa.array(np.add.reduceat((counts > 0).astype(np.int64), first[:-1])))
@@ -136,7 +274,7 @@ def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", l
         )
 
     by_chunk = dealt.groupBy("_chunk")
-    told = by_chunk.applyInArrow(ask, "range long, chunk long, words binary, counts binary").groupBy("range").applyInArrow(_tell, "range long, chunk long, counts binary, tokens long, different long")
+    told = by_chunk.applyInArrow(ask, "range long, chunk long, words binary, counts binary").groupBy("range").applyInArrow(tell, "range long, chunk long, counts binary, tokens long, different long")
     totals = told.where("chunk IS NULL").agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("train_tokens"), F.coalesce(F.sum("different"), F.lit(0)).alias("_different"))
     kinds = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in names)
     scored = by_chunk.cogroup(told.where("chunk IS NOT NULL").groupBy("chunk")).applyInArrow(score, f"{kinds}n_tokens long, n_known long, _sum double, score double")
