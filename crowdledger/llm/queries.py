@@ -87,5 +87,6 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's perplexity under a model of trusted text, and whether it is kept."""
     docs = _documents(spark, data_dir)
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where("quality = 1 AND toxic = 0")
-    return judge_perplexity(docs, docs.join(labels, "doc_id", "left_semi"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    trusted, poor = (docs.join(labels.where(rule), "doc_id", "left_semi") for rule in ("quality = 1 AND toxic = 0", "quality = 0"))
+    return judge_perplexity(docs, trusted, poor)
