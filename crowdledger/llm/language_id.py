@@ -95,11 +95,13 @@ def gradients(net: dict, words: np.ndarray, labels: np.ndarray) -> tuple[float,
 
 
 def train(words: list[bytes], labels: np.ndarray, languages: int, steps: int = 600, batch: int = 512, rate: float = 0.01, seed: int = 0) -> dict[str, np.ndarray]:
-    """Fits a network to labelled words with Adam, in batches of words of equal length."""
+    """Fits a network to labelled words with Adam, in batches of words or parts of equal length."""
+    parts = [(w[at : at + PART], k) for w, k in zip(words, labels.tolist()) for at in range(0, len(w), PART)]
+    words, labels = [w for w, _ in parts], np.array([k for _, k in parts], dtype=np.int64)
     rng = np.random.default_rng(seed)
     net = new_network(languages, rng)
-    lengths = np.array([min(len(w), PART) for w in words])
-    by_length = [(np.frombuffer(b"".join(words[i][:n] for i in rows), dtype=np.uint8).reshape(-1, n), labels[rows]) for n in range(1, PART + 1) if len(rows := np.flatnonzero(lengths == n))]
+    lengths = np.array([len(w) for w in words])
+    by_length = [(np.frombuffer(b"".join(words[i] for i in rows), dtype=np.uint8).reshape(-1, n), labels[rows]) for n in range(1, PART + 1) if len(rows := np.flatnonzero(lengths == n))]
     share = np.array([x.size for x, _ in by_length], dtype=float)
     first, second = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
     for step in range(1, steps + 1):
