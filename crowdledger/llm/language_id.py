@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crowdledger.llm.text_arrays import distinct, lower_ascii, span_hashes, text_slices, word_spans
@@ -133,13 +133,20 @@ def word_scores(net: dict, data: np.ndarray, starts: np.ndarray, ends: np.ndarra
 
 
 def training_words(docs: DataFrame, text: str, lang: str, most_docs: int, words_per_doc: int = 200) -> tuple[list[bytes], np.ndarray, list[str]]:
-    """Labelled words of at most ``most_docs`` documents, about as many of each language."""
-    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang"))
-    counts = labelled.groupBy("lang").count()
-    random = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
+    """Labelled words of about ``most_docs`` different texts, as many of each language if it has them."""
+    labelled = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("lang")).withColumn("hash", F.xxhash64("text"))
+    # Copies of a text count once, so they take one place.
+    different = labelled.select("lang", "hash").distinct()
+    counts = different.groupBy("lang").count()
+    each = max(1, most_docs // max(1, counts.count()))
+    # The lowest hashes of a language are among those below a bound; only these are ranked.
+    low = different.join(F.broadcast(counts), "lang").where(F.shiftrightunsigned("hash", 11) / float(1 << 53) * F.col("count") < 2 * each + 50)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.shiftrightunsigned("hash", 11), "hash"))
+    places = low.withColumn("rank", rank).where(F.col("rank") <= each).select("lang", "hash")
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != "")
     drawn = F.slice(F.shuffle(words, F.lit(7)), 1, words_per_doc)
-    sample = labelled.join(counts, "lang").select("lang", drawn.alias("words"), (random * F.col("count")).alias("r")).orderBy("r").limit(most_docs).select("lang", "words").collect()
+    texts = labelled.join(F.broadcast(places), ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("text").alias("text"))
+    sample = texts.select("lang", "hash", drawn.alias("words")).orderBy("lang", "hash").collect()
     languages = sorted({row.lang for row in sample})
     pairs = [(w.encode(), languages.index(row.lang)) for row in sample for w in row.words]
     found = [lower_ascii(np.frombuffer(w, dtype=np.uint8)).tobytes() for w, _ in pairs]
