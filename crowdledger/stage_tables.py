@@ -26,9 +26,13 @@ class StageTables:
         self._files.deleteOnExit(self._folder)
         self._count = 0
 
+    @property
+    def path(self) -> str:
+        return self._folder.toString()
+
     def store(self, df: DataFrame) -> DataFrame:
         self._count += 1
-        path = f"{self._folder.toString()}/{self._count}"
+        path = f"{self.path}/{self._count}"
         df.write.parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
