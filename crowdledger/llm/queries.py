@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdledger.llm.language_id import identify_languages
+from crowdledger.llm.lexical_search import rank_documents
+from crowdledger.llm.line_dedup import LineStore
 from crowdledger.llm.mixing import mix_sources
 from crowdledger.llm.near_dedup import near_duplicates
 from crowdledger.llm.nearest_neighbours import nearest
@@ -17,6 +19,7 @@ from crowdledger.llm.quality_rules import judge_quality
 from crowdledger.llm.substring_dedup import cut_repeated_passages
 from crowdledger.llm.suffix_tree import text_log_probabilities
 from crowdledger.llm.token_counts import with_token_counts
+from crowdledger.stage_tables import StageTables
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +93,17 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     trusted, poor = (docs.join(labels.where(rule), "doc_id", "left_semi") for rule in ("quality = 1 AND toxic = 0", "quality = 0"))
     return judge_perplexity(docs, trusted, poor)
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's lines that two others or more hold as well, and a digest of the text without them."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    store = LineStore(spark, StageTables(spark).path)
+    store.add(docs)
+    text = F.coalesce("text", F.lit(""))
+    return store.clean(docs).select("doc_id", "n_lines", "n_dropped", F.sha2(text, 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's terms best."""
+    return rank_documents(spark.read.parquet(f"{data_dir}/benchmark.parquet"), _documents(spark, data_dir), k=50)

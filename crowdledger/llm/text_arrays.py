@@ -61,10 +61,10 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return _SPACE[data]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all words, and for each text the index of its first word
-    (with the number of words at the end)."""
-    solid = ~_SPACE[data]
+    (with the number of words at the end). ``gaps`` marks the byte values between words."""
+    solid = ~gaps[data]
     begins, ends = solid.copy(), solid.copy()
     begins[1:] &= ~solid[:-1]
     ends[:-1] &= ~solid[1:]
@@ -85,12 +85,21 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+class SequenceHashes:
+    """64-bit hashes of stretches of ``codes``, equal for equal stretches, at a fixed cost each."""
+
+    def __init__(self, codes: np.ndarray):
+        up, self._down = _power_tables(len(codes) + 1)
+        self._sums = np.zeros(len(codes) + 1, dtype=np.uint64)
+        np.cumsum(codes * up[: len(codes)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
+
+
 def sequence_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the sequences codes[start:end], equal for equal sequences."""
-    up, down = _power_tables(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-    np.cumsum(codes * up[: len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return SequenceHashes(codes)(starts, ends)
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -107,3 +116,14 @@ def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     place = np.empty(len(values), dtype=np.int64)
     place[order] = np.cumsum(new) - 1
     return ordered[new], order[new], place
+
+
+def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """Marks of the positions below ``size`` that lie inside any span start:end."""
+    return np.cumsum((np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size]) > 0
+
+
+def text_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The texts whose bytes lie between the ``offsets`` into ``data``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.large_string())
