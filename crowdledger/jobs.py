@@ -1,7 +1,8 @@
 """Named jobs: each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 ``data_dir`` holds the raw tables as Parquet: ``transcriptions.parquet``,
-``transcriptions_late.parquet`` and ``page_catalog.parquet``. Jobs that publish
+``transcriptions_late.parquet``, ``page_catalog.parquet``, ``catalog_documents.parquet``
+(the catalog as JSON texts) and ``export_files.parquet`` (exports as CSV texts). Jobs that publish
 tables or files write under ``<output root>/<job name>/`` (see
 ``crowdledger.session.output_root``), replacing what an earlier run left there.
 """
@@ -13,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from crowdledger.operators import (
+    agreement,
     dimensions,
     ingest,
     ledger,
@@ -31,6 +33,8 @@ from crowdledger.stage_tables import stored
 TRANSCRIPTIONS = "transcriptions.parquet"
 TRANSCRIPTIONS_LATE = "transcriptions_late.parquet"
 PAGE_CATALOG = "page_catalog.parquet"
+CATALOG_DOCUMENTS = "catalog_documents.parquet"
+EXPORT_FILES = "export_files.parquet"
 
 
 # ---------------------------------------------------------------- inputs
@@ -103,10 +107,20 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.quarantine_rows(_raw(spark, data_dir, spread_rows=False))
 
 
+def quarantine_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports' good records and list the broken ones."""
+    files = spark.read.parquet(_path(data_dir, EXPORT_FILES))
+    return pipeline.load_csv_files(spark, files, _root(spark, "quarantine_csv_records", data_dir))
+
+
 def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_catalog(_catalog(spark, data_dir))
 
 
+def read_catalog_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.catalog_listings(spark.read.parquet(_path(data_dir, CATALOG_DOCUMENTS)))
+
+
 def normalize_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.normalize_answers(_raw(spark, data_dir))
 
@@ -203,6 +217,13 @@ def ingest_page_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.ingest_page_catalog(spark, _catalog(spark, data_dir), _root(spark, "ingest_page_catalog", data_dir)).page_dim
 
 
+def refresh_page_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the page catalog, then replace it by the newer download and list the changes."""
+    root = _root(spark, "refresh_page_catalog", data_dir)
+    pipeline.refresh_page_catalog(spark, _catalog(spark, data_dir), root)
+    return pipeline.refresh_page_catalog(spark, read_catalog_json(spark, data_dir), root)
+
+
 # ---------------------------------------------------------------- validation
 
 
@@ -331,6 +352,14 @@ def resolve_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return _v4(spark, data_dir).cells
 
 
+def shared_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agreement.shared_errors(grade_votes(spark, data_dir))
+
+
+def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agreement.field_agreement(effective_votes(spark, data_dir))
+
+
 # ---------------------------------------------------------------- voting jobs
 
 
@@ -445,6 +474,14 @@ def candidate_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.candidate_totals(built, candidates)
 
 
+def candidate_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.candidate_balances(_ledger(spark, data_dir))
+
+
+def donors_across_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.donors_across_candidates(_ledger(spark, data_dir))
+
+
 def fixed_amount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = _catalog(spark, data_dir)
     page_dim, candidates = dimensions.build_page_dimension(catalog)

@@ -129,7 +129,7 @@ def build_page_dimension(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
     start, end = titles.period_bounds(F.col("file"))
     base = first.select(
         "id", "page", "pic_url", "pic_width", "pic_height",
-        F.when(F.col("reverse"), 1).otherwise(0).cast("int").alias("reverse"),
+        F.when(F.col("reverse").cast("boolean"), 1).otherwise(0).alias("reverse"),
         "tables_api_url",
         start.alias("from_txndt"),
         end.alias("to_txndt"),
@@ -150,3 +150,19 @@ def build_page_dimension(catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
 def build_pages(catalog: DataFrame) -> DataFrame:
     """The page dimension alone."""
     return build_page_dimension(catalog)[0]
+
+
+LISTED = ["file", "page", "pic_url", "pic_width", "pic_height", "reverse", "tables_api_url"]
+
+
+def compare_catalogs(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """Pages that only one of two listings has, or that differ in them, with both titles.
+
+    A page is its id's first listing. Its place in the listing may change.
+    """
+    sides = [first_listings(x.where("id IS NOT NULL")).select("id", F.struct(*LISTED).alias(name)) for x, name in ((older, "_old"), (newer, "_new"))]
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed")
+    return (
+        sides[0].join(sides[1], "id", "full").where(~F.col("_old").eqNullSafe(F.col("_new")))
+        .select("id", change.alias("change"), F.col("_old.file").alias("file_before"), F.col("_new.file").alias("file_after"))
+    )

@@ -7,6 +7,8 @@ Layout under ``root``::
     loads/batch=<name>/outcome=rejected/    rejected raw rows, kept apart (quarantine)
     votes/, user_info/, cells/              voting job outputs
     records/, ledger/                       ledger stages
+    csv_records/outcome=<...>/              records of CSV exports, broken ones apart
+    catalog/version=<n>/                    catalog listing, page_dim and candidates as one set
     exports/<name>/                         CSV exports with headers
 
 Every stage replaces its own output and the next stage reads the stored copy, so a
@@ -31,6 +33,8 @@ from crowdledger.functions.cleaning import INVALID_MARKER
 from crowdledger.operators import dimensions, ingest, ledger, reports
 from crowdledger.plans.consensus import ConsensusResult, consensus
 from crowdledger.sources import sinks, tables
+from crowdledger.sources.csv_records import FIELDS, RECORDS, split_records
+from crowdledger.stage_tables import TableSet, stored
 
 BASE_BATCH = "base"
 
@@ -108,6 +112,41 @@ def ingest_transcriptions(spark: SparkSession, raw: DataFrame, root: str, batch:
     return stored_submissions(spark, root)
 
 
+def load_csv_files(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """Split CSV exports (file_no, body) into records and store those that can be loaded apart from the broken
+    ones, in one pass; returns the broken ones with their place and text."""
+    records = split_records(files)
+    good = (F.col("field_cnt") == len(FIELDS)) & ingest.accepted_condition()
+    rows = records.select(
+        "file_no", "record_no", "field_cnt",
+        F.when(~good, F.col("text")).alias("text"),
+        *[F.when(good, F.col(c)).alias(c) for c in FIELDS],
+        F.when(good, ingest.ACCEPTED).otherwise(ingest.REJECTED).alias("outcome"),
+    )
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(f"{root}/csv_records")
+    return stored_csv_records(spark, root).where(F.col("outcome") == ingest.REJECTED).select("file_no", "record_no", "field_cnt", "text")
+
+
+def stored_csv_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records stored by ``load_csv_files``, with their ``outcome``."""
+    return spark.read.schema(f"{RECORDS}, outcome string").parquet(f"{root}/csv_records")
+
+
+def refresh_page_catalog(spark: SparkSession, listing: DataFrame, root: str) -> DataFrame:
+    """Replace the stored catalog by a newer ``listing`` and return the pages that this adds, removes or changes.
+
+    The listing, its page dimension and its candidates are stored as one set (``<root>/catalog``), so a
+    stop never leaves one of them new and another old. The first listing adds all its pages.
+    """
+    stored_set = TableSet(spark, f"{root}/catalog")
+    newer = stored(tables.read_catalog(listing.where("id IS NOT NULL")))
+    older = stored_set.read("listing") if stored_set.version else newer.limit(0)
+    changes = stored(dimensions.compare_catalogs(older, newer))
+    page_dim, candidates = dimensions.build_page_dimension(newer)
+    stored_set.replace({"listing": newer, "page_dim": page_dim, "candidates": candidates})
+    return changes
+
+
 def merge_late_export(spark: SparkSession, late_raw: DataFrame, root: str, batch: str | None = None) -> DataFrame:
     """Upsert a later export into the stored submissions.
 

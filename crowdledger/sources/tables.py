@@ -5,13 +5,15 @@ Every reader declares its schema; nothing is inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crowdledger import schemas
-from crowdledger.session import INPUT_PARTITIONS_CONF
+from crowdledger.operators.numbering import running_total
+from crowdledger.session import INPUT_PARTITIONS_CONF, session_setting
 from crowdledger.sources.sinks import READ_NULL_MARKER
+from crowdledger.stage_tables import stored
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
@@ -79,33 +81,80 @@ def read_submission_csv(spark: SparkSession, path: str, multiline: bool = False)
     )
 
 
-def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
-    """A catalog JSON document ``{"data": [...]}`` flattened to one row per page,
-    with ``pos`` numbering pages in document order."""
-    item = (
-        "struct<id:string,file:string,page:string,pic_url:string,pic_width:string,"
-        "pic_height:string,reverse:string,tables_api_url:string>"
-    )
-    doc = spark.read.schema(f"data array<{item}>").option("multiLine", True).json(path)
-    flat = doc.select(F.posexplode("data").alias("pos", "p")).select("pos", "p.*")
-    return flat.select(
-        (F.col("pos") + 1).cast("long").alias("pos"),
-        F.col("id").try_cast("long").alias("id"),
-        "file",
-        F.col("page").try_cast("long").alias("page"),
-        "pic_url",
-        F.col("pic_width").try_cast("long").alias("pic_width"),
-        F.col("pic_height").try_cast("long").alias("pic_height"),
-        F.lower(F.col("reverse")).isin("true", "1").alias("reverse"),
-        "tables_api_url",
+# Members of a listed page in the JSON catalog that are text, and those that are whole numbers.
+_TEXT_MEMBERS = ("file", "pic_url", "tables_api_url")
+_NUMBER_MEMBERS = ("id", "page", "pic_width", "pic_height")
+
+
+def _member(name: str) -> str:
+    return f"try_variant_get(_page, '$.{name}', 'variant')"
+
+
+def _is_number(kind: str) -> str:
+    """SQL for whether a JSON value's type, as ``schema_of_variant`` names it, is a number."""
+    return f"({kind} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {kind} LIKE 'DECIMAL%')"
+
+
+def _whole_number(name: str) -> Column:
+    """A number without its fraction, or text that is a whole number; NULL for anything else."""
+    value, kind = _member(name), f"schema_of_variant({_member(name)})"
+    text = rf"regexp_extract(try_variant_get({value}, '$', 'string'), r'^\s*([+-]?[0-9]+)\s*\z', 1)"
+    return F.expr(
+        f"CASE WHEN {_is_number(kind)} THEN try_variant_get({value}, '$', 'bigint') "
+        f"WHEN {kind} = 'STRING' THEN try_cast({text} AS bigint) END"
+    ).alias(name)
+
+
+def _flag() -> Column:
+    """1 unless ``reverse`` is missing, null, false, zero or empty."""
+    value = _member("reverse")
+    return F.expr(
+        f"CASE WHEN {_is_number(f'schema_of_variant({value})')} THEN int(try_variant_get({value}, '$', 'double') <> 0) "
+        f"""ELSE int(coalesce(to_json({value}) NOT IN ('null', 'false', '""', '[]', '{{}}'), false)) END"""
+    ).alias("reverse")
+
+
+def catalog_listings(documents: DataFrame) -> DataFrame:
+    """One row per page listed in the catalog ``documents`` (doc, body), repeats included.
+
+    A body is a JSON object with the pages in its array ``data``; others give no rows. ``pos`` numbers the
+    pages 1, 2, ... by doc, then by place in the array. Values are read by their JSON type, so the
+    number 0 and the text "0" differ. The listing is stored before it is numbered.
+    """
+    spark = documents.sparkSession
+    # The parser stops after the first value. In an array with a last element that no text can
+    # foresee, whatever follows the body makes the array invalid or changes its length.
+    seal = F.crc32(F.col("body").cast("binary"))
+    # An object may name a member twice; the last one counts.
+    with session_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
+        parsed = documents.select("doc", seal.alias("_seal"), sealed.alias("_all"))
+    whole = parsed.where("size(try_variant_get(_all, '$', 'array<variant>')) = 2 AND try_variant_get(_all, '$[1]', 'bigint') = _seal")
+    pages = whole.select("doc", F.expr("posexplode(try_variant_get(_all, '$[0].data', 'array<variant>')) AS (_place, _page)"))
+    text = "CASE WHEN schema_of_variant({0}) = 'STRING' THEN try_variant_get({0}, '$', 'string') END"
+    rows = stored(pages.select(
+        "doc", "_place",
+        *[_whole_number(c) for c in _NUMBER_MEMBERS],
+        *[F.expr(text.format(_member(c))).alias(c) for c in _TEXT_MEMBERS],
+        _flag(),
+    ))
+    sizes = running_total(rows.groupBy("doc").agg(F.count("*").alias("_size")), ["doc"], "_size", "_before")
+    return rows.join(sizes.select("doc", "_before"), "doc").select(
+        (F.col("_before") + F.col("_place") + 1).alias("pos"), "id", "file", "page", "pic_url", "pic_width", "pic_height", "reverse", "tables_api_url"
     )
 
 
+def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
+    """The pages listed in the catalog's JSON files under ``path``, by file name (see ``catalog_listings``)."""
+    files = spark.read.text(path, wholetext=True)
+    return catalog_listings(files.select(F.col("_metadata.file_path").alias("doc"), F.col("value").alias("body")))
+
+
 def read_catalog(catalog: DataFrame) -> DataFrame:
     """One row per listing, repeated listings included; ``reverse`` as 1 or 0."""
     return catalog.select(
         "pos", "id", "file", "page", "pic_url", "pic_width", "pic_height",
-        F.when(F.col("reverse"), 1).otherwise(0).cast("int").alias("reverse"),
+        F.when(F.col("reverse").cast("boolean"), 1).otherwise(0).alias("reverse"),
         "tables_api_url",
     )
 

@@ -43,3 +43,36 @@ class StageTables:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written as a stage table that lasts as long as the application."""
     return StageTables(df.sparkSession).store(df)
+
+
+class TableSet:
+    """Named tables under ``root`` that are replaced together.
+
+    Each replacement writes all tables into a folder of its own and marks it as complete at the
+    end. Readers take the latest complete one, so they never see one table new and another
+    old, even if a replacement was stopped. Earlier versions stay until their owner deletes them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark, self._root = spark, root
+        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def _path(self, name: str):
+        return self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._root}/{name}")
+
+    @property
+    def version(self) -> int:
+        """Number of the latest complete version; 0 if there is none."""
+        number = 0
+        while self._files.exists(self._path(f"version={number + 1}/_COMPLETE")):
+            number += 1
+        return number
+
+    def replace(self, tables: dict[str, DataFrame]) -> None:
+        number = self.version + 1
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(f"{self._root}/version={number}/{name}")
+        self._files.create(self._path(f"version={number}/_COMPLETE"), True).close()
+
+    def read(self, name: str) -> DataFrame:
+        return self._spark.read.parquet(f"{self._root}/version={self.version}/{name}")
