@@ -44,12 +44,16 @@ def packed_contexts(data: np.ndarray, offsets: np.ndarray, depth: int = DEPTH) -
     bounds = np.concatenate([[0], stops[last] + 1])
     place = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
     keys = stream.astype(np.uint64)
-    for back in range(1, depth + 1):
-        before = np.empty_like(stream)
-        before[back:], before[:back] = stream[:-back], 0
-        before[place == back - 1] = END
-        before[place < back - 1] = 0
-        keys |= before.astype(np.uint64) << np.uint64(8 * back)
+    # Each step joins every position's bytes with as many older ones.
+    held = 1
+    while held < depth + 1:
+        keys[held:] |= keys[:-held].copy() << np.uint64(8 * held)
+        held *= 2
+    keys &= np.uint64(mask(depth + 1))
+    # At a text's start the end symbol comes first, and nothing before it.
+    first = np.flatnonzero(place < depth)
+    back = (8 * (place[first] + 1)).astype(np.uint64)
+    keys[first] = (keys[first] & ((np.uint64(1) << back) - np.uint64(1))) | (np.uint64(END) << back)
     return keys, bounds, stops - sizes
 
 

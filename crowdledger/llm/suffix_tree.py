@@ -32,6 +32,8 @@ LEAST_DIVERGENCE = 0.01
 # A context is common from this share of a sample's bytes. That only decides where its counts lie.
 COMMON = 1e-3
 SAMPLE_BYTES = 4_000_000
+# Log10-probabilities go back to the chunks in whole steps of this fraction, down to -16.
+LOG_STEPS = 4096
 # The more text a chunk has, the more of its contexts repeat, and the less it asks.
 TREE_CHUNK_BYTES = 4_000_000
 
@@ -39,8 +41,7 @@ TREE_CHUNK_BYTES = 4_000_000
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct contexts with a byte of each slice of ``texts``, and their counts."""
     for _, _, data, offsets in text_slices(texts):
-        keys, _, place = distinct(packed_contexts(lower_ascii(data), offsets, LONGEST)[0])
-        yield keys, np.bincount(place)
+        yield np.unique(packed_contexts(lower_ascii(data), offsets, LONGEST)[0], return_counts=True)
 
 
 def _first_rare(grams: np.ndarray, common: list[np.ndarray]) -> np.ndarray:
@@ -72,17 +73,26 @@ def count_common(texts: DataFrame, common: list[np.ndarray]) -> dict[int, tuple[
     """For each length, the common contexts with a byte in order, and their counts in all of ``texts``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        masks = np.array([mask(k + 1) for k in range(LONGEST + 1)], dtype=np.uint64)
         for batch in batches:
             for grams, n in _grams(batch.column(0)):
-                rare = _first_rare(grams, common)
-                for k in range(LONGEST + 1):
-                    keys, _, place = distinct(grams[rare > k] & np.uint64(mask(k + 1)))
-                    sums = np.bincount(place, weights=n[rare > k], minlength=len(keys)).astype(np.int64)
+                # Each gram counts once, under its longest common context.
+                longest = _first_rare(grams, common) - 1
+                short = grams & masks[longest]
+                for k in np.unique(longest):
+                    keys, _, place = distinct(short[longest == k])
+                    sums = np.bincount(place, weights=n[longest == k]).astype(np.int64)
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), k)), pa.array(keys.view(np.int64)), pa.array(sums)], names=["k", "gram", "n"])
 
     found = texts.mapInArrow(count, "k long, gram long, n long").groupBy("k", "gram").agg(F.sum("n").alias("n")).toPandas()
-    found["gram"] = found.gram.to_numpy(np.int64).view(np.uint64)
-    return {k: (x.gram.to_numpy(np.uint64), x.n.to_numpy(float)) for k, x in found.sort_values(["k", "gram"]).groupby("k")}
+    length, grams, n = found.k.to_numpy(), found.gram.to_numpy(np.int64).view(np.uint64), found.n.to_numpy(float)
+    counts = {}
+    for k in range(LONGEST + 1):
+        # A context's occurrences include those of the longer ones that end with it.
+        keys, _, place = distinct(grams[length >= k] & np.uint64(mask(k + 1)))
+        if len(keys):
+            counts[k] = keys, np.bincount(place, weights=n[length >= k])
+    return counts
 
 
 def _level(grams: np.ndarray, n: np.ndarray, below: np.ndarray, least_count: int, least_divergence: float) -> tuple[np.ndarray, ...]:
@@ -162,7 +172,8 @@ def _by_range(turned: np.ndarray, common: list[np.ndarray], bits: int) -> tuple[
     masks = np.array([mask(k) for k in range(LONGEST + 1)], dtype=np.uint64)
     hashes = mix(((grams >> np.uint64(8)) & masks[rare]) + (rare.astype(np.uint64) << np.uint64(60)))
     ranges = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams), dtype=np.int64)
-    order = np.argsort(ranges, kind="stable")
+    # Small integers are sorted by counting.
+    order = np.argsort(ranges.astype(np.uint16) if bits <= 16 else ranges, kind="stable")
     found, begin = np.unique(ranges[order], return_index=True)
     return order, list(zip((-1 - found).tolist(), begin.tolist(), [*begin[1:].tolist(), len(grams)]))
 
@@ -248,7 +259,8 @@ def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", l
         grams = [_unpack(x, np.uint64) for x in asked["words"]]
         keys, _, place = distinct(np.concatenate(grams))
         counts = np.bincount(place, weights=np.concatenate([_unpack(x, np.uint32) for x in asked["counts"]]), minlength=len(keys))
-        logs = grow_below(_turn_back(keys), counts, *shared.value, least_count, least_divergence).astype(np.float32)[place]
+        logs = grow_below(_turn_back(keys), counts, *shared.value, least_count, least_divergence)
+        logs = np.minimum(np.round(logs * -LOG_STEPS), 65535).astype(np.uint16)[place]
         ends, none = np.cumsum([len(g) for g in grams]), pa.array([0] * len(grams))
         told = pa.array([_pack(logs[b - len(g) : b]) for g, b in zip(grams, ends)], pa.binary())
         return pa.table({"range": asked["range"], "chunk": asked["chunk"], "counts": told, "tokens": none, "different": none})
@@ -264,7 +276,7 @@ def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", l
         grams, _, spot = distinct(_turn(contexts))
         order, parts = _by_range(grams, shared.value[0], tree_bits)
         logs = np.empty(len(grams))
-        logs[order] = np.concatenate([_unpack(told[k], np.float32) for k, _, _ in parts])
+        logs[order] = np.concatenate([_unpack(told[k], np.uint16) for k, _, _ in parts]) / -LOG_STEPS
         spelled = np.add.reduceat(logs[spot], bounds[:-1])
         return (
             table.select(names).append_column("n_tokens", pa.array(np.diff(first).astype(np.int64)))

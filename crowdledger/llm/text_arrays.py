@@ -107,9 +107,21 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return sequence_hashes(_BYTE_CODES[data], starts, ends)
 
 
+def argsort(values: np.ndarray) -> np.ndarray:
+    """A stable order of 64-bit values. Sorting plain numbers is several times faster than sorting
+    indices, so each number carries its index: first beside the low bits, then beside the high ones."""
+    if values.dtype != np.uint64 or len(values) < 1000:
+        return np.argsort(values, kind="stable")
+    bits = np.uint64(len(values).bit_length())
+    index, own = np.arange(len(values), dtype=np.uint64), (np.uint64(1) << bits) - np.uint64(1)
+    low = (np.sort((values << bits) | index) & own).astype(np.int64)
+    high = np.sort(((values[low] >> (np.uint64(64) - bits)) << bits) | index) & own
+    return low[high.astype(np.int64)]
+
+
 def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct values in order, where each first stands, and each value's place among them."""
-    order = np.argsort(values)
+    order = argsort(values)
     ordered = values[order]
     new = np.ones(len(values), dtype=bool)
     new[1:] = ordered[1:] != ordered[:-1]
