@@ -35,7 +35,7 @@ SAMPLE_BYTES = 4_000_000
 # Log10-probabilities go back to the chunks in whole steps of this fraction, down to -16.
 LOG_STEPS = 4096
 # The more text a chunk has, the more of its contexts repeat, and the less it asks.
-TREE_CHUNK_BYTES = 4_000_000
+TREE_CHUNK_BYTES = 5_000_000
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -165,17 +165,27 @@ def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
 
 
 def _by_range(turned: np.ndarray, common: list[np.ndarray], bits: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """An order of ``turned`` grams by range, and (range, begin, end) in it. Contexts with the same
+    """An order of sorted ``turned`` grams by range, and (range, begin, end) in it. Contexts with the same
     shortest rare context share a range. The ranges are negative, beside those of words."""
-    grams = _turn_back(turned)
-    rare = np.minimum(_first_rare(grams, common), LONGEST)
-    masks = np.array([mask(k) for k in range(LONGEST + 1)], dtype=np.uint64)
-    hashes = mix(((grams >> np.uint64(8)) & masks[rare]) + (rare.astype(np.uint64) << np.uint64(60)))
-    ranges = (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams), dtype=np.int64)
+
+    def ranges_of_grams(grams: np.ndarray, common: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        rare = _first_rare(grams, common)
+        masks = np.array([mask(min(k, LONGEST)) for k in range(LONGEST + 2)], dtype=np.uint64)
+        hashes = mix(((grams >> np.uint64(8)) & masks[rare]) + (np.minimum(rare, LONGEST).astype(np.uint64) << np.uint64(60)))
+        return rare, (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(grams), dtype=np.int64)
+
+    # Most are settled by the newest four bytes of their context, which neighbours share.
+    near = turned >> np.uint64(32)
+    heads = np.flatnonzero(np.concatenate([[True], near[1:] != near[:-1]])) if len(near) else np.empty(0, dtype=np.int64)
+    size = np.diff(np.append(heads, len(turned)))
+    rare, ranges = ranges_of_grams(_turn_back(turned[heads]), common[:5])
+    far = np.flatnonzero(np.repeat(rare > LONGEST, size))
+    ranges = np.repeat(ranges, size)
+    ranges[far] = ranges_of_grams(_turn_back(turned[far]), common)[1]
     # Small integers are sorted by counting.
     order = np.argsort(ranges.astype(np.uint16) if bits <= 16 else ranges, kind="stable")
     found, begin = np.unique(ranges[order], return_index=True)
-    return order, list(zip((-1 - found).tolist(), begin.tolist(), [*begin[1:].tolist(), len(grams)]))
+    return order, list(zip((-1 - found).tolist(), begin.tolist(), [*begin[1:].tolist(), len(turned)]))
 
 
 def _ask_tree(chunk: int, turned: np.ndarray, counts: np.ndarray, common: list[np.ndarray], bits: int) -> pa.Table:
@@ -249,8 +259,11 @@ def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", l
         data, offsets, tokens, first = _words(table)
         learns, chunk = table["_learn"].to_numpy().astype(float), table["_chunk"][0].as_py()
         contexts, bounds, _ = packed_contexts(data, offsets, LONGEST)
-        grams, _, place = distinct(_turn(contexts))
-        counts = np.bincount(place, weights=np.repeat(learns, np.diff(bounds)), minlength=len(grams))
+        turned = _turn(contexts)
+        grams = np.unique(turned, return_counts=True)[0]
+        seen, n = np.unique(turned[np.repeat(learns > 0, np.diff(bounds))], return_counts=True)
+        counts = np.zeros(len(grams), dtype=np.int64)
+        counts[np.searchsorted(grams, seen)] = n
         return pa.concat_tables([_ask(chunk, tokens, np.repeat(learns, np.diff(first)), bits), _ask_tree(chunk, grams, counts, shared.value[0], tree_bits)])
 
     def tell(asked: pa.Table) -> pa.Table:
