@@ -9,6 +9,8 @@ many repeated ones. All steps are built-in DataFrame operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ STEPS = 4
 CHI2_MEDIAN = 3.357
 # Groups smaller than this take their language's estimate.
 LEAST_GROUP = 100
+# Up to so many groups, their estimates (some 200 bytes each) are sent to every task.
+FEW_GROUPS = 20_000
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -119,28 +123,32 @@ def squared_distance() -> Column:
     return sum((z * z for z in solved[1:]), solved[0] * solved[0])
 
 
-def robust_estimates(vectors: DataFrame) -> DataFrame:
+def robust_estimates(vectors: DataFrame, send: Callable[[DataFrame], DataFrame] = lambda groups: groups) -> DataFrame:
     """Per ``peers``, centre and covariance root of the most concentrated share of the vectors
-    (peers, x0, x1, ...). Starts from medians and median deviations."""
+    (peers, x0, x1, ...). Starts from medians and median deviations.
+
+    ``send`` prepares a table with one row per group for a join, so that the vectors of a large group
+    need not come together while the groups are few.
+    """
     p = range(len(STATISTICS))
     groups = vectors.groupBy("peers").agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in p])
     spread = [F.percentile_approx(F.abs(F.col(f"x{i}") - F.col(f"m{i}")), 0.5) for i in p]
     cells = [(i, j) for i in p for j in range(i + 1)]
-    groups = vectors.join(groups, "peers").groupBy("peers").agg(
+    groups = vectors.join(send(groups), "peers").groupBy("peers").agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in p],
         *[((F.pow(1.4826 * spread[i], 2) + LEAST_SPREAD[i] ** 2) if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i, j in cells],
     )
     groups = _with_root(groups).checkpoint()
     for _ in range(STEPS):
-        far = vectors.join(groups, "peers").select("peers", *[f"x{i}" for i in p], squared_distance().alias("far"))
+        far = vectors.join(send(groups), "peers").select("peers", *[f"x{i}" for i in p], squared_distance().alias("far"))
         near = far.groupBy("peers").agg(F.percentile_approx("far", CORE).alias("near"))
-        groups = far.join(near, "peers").where("far <= near").groupBy("peers").agg(
+        groups = far.join(send(near), "peers").where("far <= near").groupBy("peers").agg(
             *[F.avg(f"x{i}").alias(f"m{i}") for i in p],
             *[(F.covar_pop(f"x{i}", f"x{j}") + (LEAST_SPREAD[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}") for i, j in cells],
         )
         groups = _with_root(groups).checkpoint()
     # The core understates the spread of ordinary vectors; their median distance corrects it.
-    middle = vectors.join(groups, "peers").groupBy("peers").agg(F.greatest(F.percentile_approx(squared_distance(), 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
+    middle = vectors.join(send(groups), "peers").groupBy("peers").agg(F.greatest(F.percentile_approx(squared_distance(), 0.5) / CHI2_MEDIAN, F.lit(1.0)).alias("scale"))
     return groups.join(middle, "peers").checkpoint()
 
 
@@ -155,7 +163,10 @@ def judge_quality(docs: DataFrame, limit: float = 6.0, text: str = "text", lang:
     checkpoint_dir(docs.sparkSession)
     made = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_lines", "base_failed", "distance", "kept"]
     docs = docs.drop(*[c for c in made if c not in (text, lang, source)])
-    facts = text_statistics(docs.withColumns({"_lang": F.col(lang), "_source": F.col(source)}), text)
+    # Columns go by their place, whatever their names are.
+    places = {c: f"given{i}" for i, c in enumerate(docs.columns)}
+    given = docs.toDF(*places.values()).withColumns({"_lang": F.col(places[lang]), "_source": F.col(places[source])})
+    facts = text_statistics(given, places[text])
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     facts = facts.withColumn("base_failed", failed).withColumns({f"x{i}": x for i, x in enumerate(statistic_vector())}).checkpoint()
 
@@ -166,11 +177,12 @@ def judge_quality(docs: DataFrame, limit: float = 6.0, text: str = "text", lang:
         .select("c._lang", "c._source", F.when(F.col("count") >= LEAST_GROUP, F.xxhash64(F.lit(2), "c._lang", F.lit(0), "c._source")).when(F.col("small") >= LEAST_GROUP, F.xxhash64(F.lit(1), "c._lang")).otherwise(0).alias("peers"))
         .checkpoint()
     )
-    placed = facts.alias("f").join(peers.alias("p"), F.col("f._lang").eqNullSafe(F.col("p._lang")) & F.col("f._source").eqNullSafe(F.col("p._source")), "left").select("f.*", "p.peers")
-    estimates = robust_estimates(placed.where(~F.col("base_failed")).select("peers", *[f"x{i}" for i in range(len(STATISTICS))]))
+    send = F.broadcast if peers.count() <= FEW_GROUPS else lambda groups: groups
+    placed = facts.alias("f").join(send(peers).alias("p"), F.col("f._lang").eqNullSafe(F.col("p._lang")) & F.col("f._source").eqNullSafe(F.col("p._source")), "left").select("f.*", "p.peers")
+    estimates = robust_estimates(placed.where(~F.col("base_failed")).select("peers", *[f"x{i}" for i in range(len(STATISTICS))]), send)
     distance = F.when(~F.col("base_failed"), F.sqrt(squared_distance() / F.col("scale")))
-    names = [F.col(f"`{c}`") for c in docs.columns if c != text]
+    names = [F.col(place).alias(c) for c, place in places.items() if c != text]
     return (
-        placed.join(estimates, "peers", "left").withColumn("distance", distance)
+        placed.join(send(estimates), "peers", "left").withColumn("distance", distance)
         .select(*names, *made[:8], "distance", (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept"))
     )
