@@ -7,7 +7,7 @@ small and falls back to a shuffle join when it is not.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdledger.functions.dates import roc_text_to_date
@@ -50,21 +50,20 @@ def suppress_rare_categories(ext: DataFrame, min_count: int = 5) -> DataFrame:
     ``min_count`` field-3 submissions over all pages; otherwise it is invalid.
 
     The triple counts are pre-aggregated map-side, so a dominant category costs a
-    few partial counts instead of one large group.
+    few partial counts instead of one large group. Only the field-3 answers that the counts can
+    still decide are joined with them; all other rows pass by without a shuffle.
     """
     triple = ["ans1", "ans", "txn_code_c"]
-    is_category = F.col("col") == 3
-    common = (
-        ext.where(is_category)
-        .groupBy(*triple)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= min_count)
-        .select(*[F.col(c).alias(f"_c_{c}") for c in triple], F.lit(True).alias("_common"))
-    )
-    same = [F.col(c) == F.col(f"_c_{c}") for c in triple]
-    return ext.join(common, is_category & same[0] & same[1] & same[2], "left").select(
-        *[F.when(~is_category | F.col("_common"), F.col("ans1")).alias("ans") if c == "ans" else c for c in SUBMISSION_COLUMNS]
-    )
+    is_category = F.coalesce(F.col("col") == 3, F.lit(False))
+    undecided = is_category & F.col("ans1").isNotNull() & F.col("ans").isNotNull() & F.col("txn_code_c").isNotNull()
+    answers = ext.where(undecided)
+    common = answers.groupBy(*triple).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_count).drop("_n")
+    checked = answers.join(common.withColumn("_common", F.lit(True)), triple, "left")
+
+    def with_answer(rows: DataFrame, keeps: Column) -> DataFrame:
+        return rows.select(*[F.when(keeps, F.col("ans1")).alias("ans") if c == "ans" else c for c in SUBMISSION_COLUMNS])
+
+    return with_answer(ext.where(~undecided), ~is_category).union(with_answer(checked, F.col("_common")))
 
 
 def validate(submissions: DataFrame, page_dim: DataFrame, min_count: int = 5) -> DataFrame:
