@@ -1,14 +1,13 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the stage before it kept. ``run`` writes every stage's
-result to the session's checkpoint folder and reads it back, so a stopped run loses one
-stage at most and plans stay short.
+result to shared storage and reads it back, so plans stay short and a run that was stopped
+goes on after its last complete stage.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from crowdledger.llm.near_dedup import near_duplicates
 from crowdledger.llm.packing import pack, token_pieces
 from crowdledger.llm.quality_rules import judge_quality
 from crowdledger.llm.substring_dedup import cut_repeated_passages
-from crowdledger.session import checkpoint_dir
+from crowdledger.session import output_root
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -62,11 +61,32 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the folder's documents; returns the packed sequences' pieces."""
+    """All stages over the folder's documents; returns the packed sequences' pieces.
+
+    Results lie under the session's output root, by the documents' content. To go on in another application after a
+    stop, set ``crowdledger.output.root`` to the same folder there. A stage's folder goes once the
+    next stage is complete; one that a stopped run left behind stays.
+    """
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    root = f"{checkpoint_dir(spark)}/corpus-{uuid.uuid4()}"
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{root}/{number}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    rows, hashes = docs.agg(F.count("*"), F.sum(F.xxhash64(*docs.columns).cast("decimal(20,0)"))).first()
+    root = spark._jvm.org.apache.hadoop.fs.Path(f"{output_root(spark)}/corpus/{rows}-{hashes}")
+    files = root.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def folder(attempt: int, number: int) -> str:
+        return f"{root.toString()}/run={attempt}/{number}"
+
+    def complete(attempt: int, number: int) -> bool:
+        return files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{folder(attempt, number)}/_SUCCESS"))
+
+    attempt = 1
+    while complete(attempt, len(STAGES) - 1):
+        attempt += 1
+    done = max((n + 1 for n in range(len(STAGES)) if complete(attempt, n)), default=0)
+    if done:
+        docs = spark.read.parquet(folder(attempt, done - 1))
+    for number in range(done, len(STAGES)):
+        STAGES[number][1](spark, docs, data_dir).write.mode("overwrite").parquet(folder(attempt, number))
+        docs = spark.read.parquet(folder(attempt, number))
+        if number > done:
+            files.delete(spark._jvm.org.apache.hadoop.fs.Path(folder(attempt, number - 1)), True)
     return docs
