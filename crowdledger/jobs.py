@@ -20,12 +20,15 @@ from crowdledger.operators import (
     ledger,
     reliability,
     reports,
+    suspicions,
     tiebreak,
     validation,
     voting,
+    work_patterns,
 )
-from crowdledger.plans import pipeline
+from crowdledger.plans import pipeline, republish
 from crowdledger.plans.consensus import ConsensusResult, consensus
+from crowdledger.plans.joint_consensus import joint_consensus as estimate_jointly
 from crowdledger.session import output_root
 from crowdledger.sources import sinks, tables
 from crowdledger.stage_tables import stored
@@ -360,6 +363,21 @@ def field_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement.field_agreement(effective_votes(spark, data_dir))
 
 
+def answers_needed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return agreement.answers_needed(effective_votes(spark, data_dir))
+
+
+def contributor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return work_patterns.contributor_sessions(_cleaned(spark, data_dir))
+
+
+def joint_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers weighted by accuracies that are estimated with them; the accuracies are stored."""
+    result = estimate_jointly(effective_votes(spark, data_dir))
+    sinks.publish_table(result.accuracy, f"{_root(spark, 'joint_consensus', data_dir)}/contributor_accuracy")
+    return result.cells
+
+
 # ---------------------------------------------------------------- voting jobs
 
 
@@ -424,6 +442,17 @@ def transcriptions_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def republish_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ledger, then again with the later export, the CSV exports and the newer catalog; returns
+    the corrections."""
+    root = _root(spark, "republish_ledger", data_dir)
+    first = pipeline.ingest_transcriptions(spark, _raw(spark, data_dir, spread_rows=False), root)
+    republish.republish(spark, first, _catalog(spark, data_dir), root)
+    pipeline.merge_late_export(spark, _late_raw(spark, data_dir), root)
+    merged = republish.add_csv_files(spark, spark.read.parquet(_path(data_dir, EXPORT_FILES)), root)
+    return republish.republish(spark, merged, read_catalog_json(spark, data_dir).where("id IS NOT NULL"), root)
+
+
 def export_ledger_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger's 14-column text export, written as one CSV."""
     return sinks.export_ledger(_ledger(spark, data_dir), f"{_root(spark, 'export_ledger_csv', data_dir)}/ledger_csv")
@@ -482,6 +511,14 @@ def donors_across_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.donors_across_candidates(_ledger(spark, data_dir))
 
 
+def payments_to_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suspicions.payments_to_donors(_ledger(spark, data_dir))
+
+
+def contradicted_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suspicions.contradicted_names(_ledger(spark, data_dir))
+
+
 def fixed_amount_report(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog = _catalog(spark, data_dir)
     page_dim, candidates = dimensions.build_page_dimension(catalog)
@@ -538,3 +575,10 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, _path(data_dir, TRANSCRIPTIONS), _page_dim(spark, data_dir), _root(spark, "stream_user_activity", data_dir)
     )
 
+
+def stream_bad_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crowdledger.streaming import jobs as streaming_jobs
+
+    return streaming_jobs.stream_unusable_runs(
+        spark, _path(data_dir, TRANSCRIPTIONS), _root(spark, "stream_bad_runs", data_dir)
+    )

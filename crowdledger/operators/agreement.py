@@ -1,4 +1,4 @@
-"""How far contributors agree, and who makes the same mistakes."""
+"""How far contributors agree, how soon they do, and who makes the same mistakes."""
 
 from __future__ import annotations
 
@@ -79,3 +79,32 @@ def shared_errors(graded: DataFrame, busy: int = 200) -> DataFrame:
     )
     both = usual.join(same, pair, "left_semi").union(met.select(*pair, "_both")).groupBy(*pair).agg(F.sum("_both").alias("both_cnt"))
     return same.join(both, pair).select(*pair, "same_error_cnt", "both_cnt")
+
+
+def answers_needed(votes: DataFrame) -> DataFrame:
+    """Per field and number ``n`` of votes: cells with that many, those that their first ``n`` votes decide, and those where
+    this is also the decision of all their votes.
+
+    Votes count in export order. Each one raises its answer's support; an answer leads alone from the
+    vote that lifts it above all support so far until another draws level. A cell has one vote per
+    contributor, and the windows over it pass rows on without holding them all in memory.
+    """
+    order = Window.partitionBy(*CELL).orderBy("txn_no")
+    so_far, before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow), order.rowsBetween(Window.unboundedPreceding, -1)
+    same = Window.partitionBy(*CELL, "ans").orderBy("txn_no")
+    support, most = F.col("_support"), F.coalesce("_most", F.lit(0))
+    lead = F.when(support >= most, F.struct((support > most).alias("alone"), "ans"))
+    steps = (
+        votes.select(*CELL, "txn_no", "ans")
+        .repartition(*CELL)
+        .withColumn("_support", F.when(F.col("ans").isNotNull(), F.row_number().over(same)))
+        .withColumn("_most", F.max("_support").over(before))
+        .withColumn("_lead", F.last(lead, ignorenulls=True).over(so_far))
+        .withColumn("n", F.row_number().over(order).cast("long"))
+        .withColumn("_winner", F.when(F.col("_lead.alone"), F.col("_lead.ans")))
+    )
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    final = steps.withColumn("_final", F.last("_winner").over(everything))
+    return final.groupBy("col", "n").agg(
+        F.count("*").alias("cell_cnt"), F.count("_winner").alias("decided_cnt"), F.count_if(F.col("_winner") == F.col("_final")).alias("final_cnt")
+    )

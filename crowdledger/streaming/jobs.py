@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crowdledger import schemas
-from crowdledger.operators import ingest, reliability, validation, voting
+from crowdledger.operators import ingest, reliability, validation, voting, work_patterns
 from crowdledger.plans import pipeline
+from crowdledger.sources import sinks
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
@@ -151,3 +152,14 @@ def stream_user_activity(
     ).withColumn("input_cnt", F.col("input_cnt").cast("long"))
 
 
+def stream_unusable_runs(
+    spark: SparkSession, source_path: str, root: str, files_per_batch: int | None = None, min_run: int = 10
+) -> DataFrame:
+    """Take in what has arrived of the export, then list each contributor's series of at least ``min_run`` unusable
+    answers over all stored rows; returns the stored list.
+
+    A late row can split or join series that were found before, so they are looked for once per
+    run of the stream, after its last micro-batch.
+    """
+    submissions = stream_ingest(spark, source_path, root, files_per_batch)
+    return sinks.publish_table(work_patterns.unusable_runs(submissions, min_run), f"{root}/unusable_runs")
