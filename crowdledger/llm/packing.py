@@ -101,10 +101,14 @@ def best_fit(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np
 
 def pack(pieces: DataFrame, size: int = 2048, block_rows: int = BLOCK_ROWS, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``pieces`` with sequence_id and offset. Needs a column ``length`` from 1 to ``size``; all
-    other columns pass through, but must not be called sequence_id, offset or settled.
+    other columns pass through, but those called sequence_id or offset are replaced.
     An empty table gives an empty result."""
     checkpoint_dir(pieces.sparkSession)
-    names = pieces.columns
+    pieces = pieces.drop("sequence_id", "offset")
+    given = pieces.columns
+    # Numbered names while packing, so that none clashes with the ones added here.
+    pieces = pieces.toDF(*[f"c{k}" for k in range(len(given))])
+    names, length = pieces.columns, f"c{given.index('length')}"
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
     def packer(step: int, last: bool):
@@ -115,7 +119,7 @@ def pack(pieces: DataFrame, size: int = 2048, block_rows: int = BLOCK_ROWS, max_
             def block() -> pa.RecordBatch:
                 nonlocal used
                 table = pa.Table.from_batches(held).combine_chunks()
-                lengths = table["length"].to_numpy()
+                lengths = table[length].to_numpy()
                 where, offset, room = best_fit(lengths, size)
                 settled = room == 0
                 if last or len(room) == sequences_needed(lengths, size):
@@ -154,4 +158,4 @@ def pack(pieces: DataFrame, size: int = 2048, block_rows: int = BLOCK_ROWS, max_
     result = done[0]
     for part in done[1:]:
         result = result.unionByName(part)
-    return result
+    return result.toDF(*given, "sequence_id", "offset")

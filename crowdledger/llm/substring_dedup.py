@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from crowdledger.llm.chunks import chunk_texts, deal, range_bits, ranges_of
 from crowdledger.llm.text_arrays import distinct, sequence_hashes, span_hashes, word_spans
@@ -103,6 +104,9 @@ def cut_repeated_passages(docs: DataFrame, window: int = 35, text: str = "text")
     null. Columns named n_words or n_removed are replaced. ``window`` is at least 25 words.
     """
     docs = docs.drop("n_words", "n_removed")
+    given = docs.columns
+    # Numbered names inside, so that none clashes with the ones added here.
+    docs, text = docs.toDF(*[f"c{k}" for k in range(len(given))]), f"c{given.index(text)}"
     names = [c for c in docs.columns if c != text]
     dealt, size = deal(docs, text)
     bits = range_bits(size // 6 * 5 // PERIOD)
@@ -139,7 +143,7 @@ def cut_repeated_passages(docs: DataFrame, window: int = 35, text: str = "text")
     by_chunk = dealt.groupBy("_chunk")
     anchors = by_chunk.applyInArrow(ask_anchors, ASK).groupBy("range").applyInArrow(_tell, TELL)
     windows = by_chunk.cogroup(anchors.groupBy("chunk")).applyInArrow(ask_windows, ASK).groupBy("range").applyInArrow(_tell, TELL)
-    kinds = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in names)
-    result = by_chunk.cogroup(anchors.union(windows).groupBy("chunk")).applyInArrow(cut, f"{kinds}{', ' * bool(names)}_text string, n_words long, n_removed long")
-    return result.select(*[F.col("_text").alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns], "n_words", "n_removed")
+    kinds = StructType([StructField(c, docs.schema[c].dataType) for c in names]).add("_text", "string").add("n_words", "long").add("n_removed", "long")
+    result = by_chunk.cogroup(anchors.union(windows).groupBy("chunk")).applyInArrow(cut, kinds)
+    return result.select(*[F.col("_text" if c == text else c).alias(name) for c, name in zip(docs.columns, given)], "n_words", "n_removed")
 
