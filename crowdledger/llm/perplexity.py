@@ -2,7 +2,8 @@
 
 The model is interpolated modified Kneser-Ney over bytes. Its counts lie in tables that are
 sharded by n-gram; discounts, context weights and probabilities come from joins of these
-tables. The training sample is bounded, and so is the model that all tasks receive.
+tables. The model that all tasks receive grows with the number of different byte sequences in trusted texts,
+not with the number of texts.
 
 A document is rejected if its perplexity lies far above the quartiles of trusted texts of its
 language that the model has not learned from. How far is learned from known good and poor texts.
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from crowdledger.llm.byte_contexts import DEPTH, BackoffModel, count_contexts, mask, score_texts
 from crowdledger.session import checkpoint_dir
 
-# Of the trusted texts, at most this share is learned from.
-MOST_LEARNED = 0.75
+# Of the trusted texts, this share is learned from. The others set the limits, as they must be new to the model.
+LEARNED = 0.75
 # A language has quartiles of its own from this number of trusted texts that were not learned from.
 LEAST_TEXTS = 20
 # Quartile distances above the upper quartile that are tried as the limit.
@@ -62,12 +63,12 @@ def kneser_ney(grams: DataFrame) -> BackoffModel:
 
 
 def judge_perplexity(
-    docs: DataFrame, trusted: DataFrame, poor: DataFrame, most_trusted: int = 5000, fence: float = 6.0, text: str = "text", lang: str = "lang", id_col: str = "doc_id"
+    docs: DataFrame, trusted: DataFrame, poor: DataFrame, fence: float = 6.0, text: str = "text", lang: str = "lang", id_col: str = "doc_id"
 ) -> DataFrame:
     """``id_col``, perplexity (per byte) and kept of every row of ``docs``.
 
     ``trusted`` and ``poor`` are rows of ``docs`` known to be good and bad. The model learns from
-    about ``most_trusted`` texts of ``trusted``, three quarters at most, drawn by a hash. The others
+    three quarters of all texts of ``trusted``, drawn by a hash. The others
     give each language's quartiles; languages with few of them take those of all languages.
     kept: the log-perplexity is at most so many quartile distances above the upper quartile as
     judges most of the known texts rightly that were not drawn, or ``fence`` if one kind is missing.
@@ -77,9 +78,8 @@ def judge_perplexity(
     checkpoint_dir(docs.sparkSession)
     draw = F.shiftrightunsigned(F.xxhash64(F.col(text)), 11) / float(1 << 53)
     texts = trusted.where(F.col(text).isNotNull())
-    share = min(MOST_LEARNED, most_trusted / max(1, texts.count()))
-    model = kneser_ney(count_contexts(texts.where(draw < share).select(F.col(text).alias("text")), lower=False).checkpoint())
-    keyed = docs.select(F.struct(F.col(id_col).alias("id"), F.col(lang).alias("lang"), (draw >= share).alias("held_out")).alias("_row"), F.col(text).alias("text"))
+    model = kneser_ney(count_contexts(texts.where(draw < LEARNED).select(F.col(text).alias("text")), lower=False).checkpoint())
+    keyed = docs.select(F.struct(F.col(id_col).alias("id"), F.col(lang).alias("lang"), (draw >= LEARNED).alias("held_out")).alias("_row"), F.col(text).alias("text"))
     scored = score_texts(keyed, model, False, "text", "_row").select("_row.*", "n_bytes", (-F.col("log10_probability") / F.col("n_bytes")).alias("bits")).checkpoint()
     good, bad = (scored.where("held_out AND n_bytes > 1").join(known.select(F.col(id_col).alias("id")), "id", "left_semi") for known in (trusted, poor))
 
