@@ -30,18 +30,10 @@ ASCII_DIGITS = "0123456789"
 ASCII_LOWER = "abcdefghijklmnopqrstuvwxyz"
 ASCII_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Replacements applied to names (field 4), in this order: full-width hyphen-minus,
-# em dash, spaced hyphen, ideographic space and a double space all become '-';
-# full-width parentheses become ASCII ones.
-NAME_REPLACEMENTS = (
-    ("－", "-"),
-    ("—", "-"),
-    (" - ", "-"),
-    ("　", "-"),
-    ("  ", "-"),
-    ("（", "("),
-    ("）", ")"),
-)
+# Characters folded in names (field 4): full-width hyphen-minus, em dash and full-width parentheses.
+NAME_CHARACTERS = ("－—（）", "--()")
+# What becomes '-' in names after that, in this order: a spaced hyphen, an ideographic space and a double space.
+NAME_HYPHENS = (" - ", "　", "  ")
 
 # Characters that may not start a category answer (field 3): ASCII letters and
 # digits and , ( ) * \ / . ] [
@@ -85,21 +77,17 @@ def clean_date(x: Column) -> Column:
     Gregorian year ``y + 1911`` no later than 9999. A fourth part is ignored.
     """
     text = F.translate(F.substring_index(x, " ", 1), DATE_SLASHES, "//")
-    parts = F.split(text, "/", -1)
-    y_txt, m_txt, d_txt = F.get(parts, 0), F.get(parts, 1), F.get(parts, 2)
-    shaped = text.rlike(r"^[0-9]+/[0-9]+/[0-9]+") & d_txt.rlike(r"^[0-9]+\z")
-    y = y_txt.try_cast("long")
-    m = m_txt.try_cast("long")
-    d = d_txt.try_cast("long")
-    in_range = (
-        (y <= 9999 - 1911) & m.between(1, 12) & d.between(1, 31)
-    )
-    real = F.try_make_timestamp_ntz(
-        (F.when(y <= 9999, y) + 1911).cast("int"), m.try_cast("int"), d.try_cast("int"), F.lit(0), F.lit(0), F.lit(0)
-    ).isNotNull()
-    ok = F.coalesce(shaped, F.lit(False))
-    valid = F.when(ok, F.when(in_range, real)).otherwise(F.lit(False))
-    return F.when(F.coalesce(valid, F.lit(False)), F.format_string("%d/%02d/%02d", y, m, d))
+    shaped = text.rlike(r"(?s)^[0-9]+/[0-9]+/[0-9]+(/.*)?\z")
+    numbers = F.when(shaped, F.transform(F.slice(F.split(text, "/", -1), 1, 3), lambda part: part.try_cast("long")))
+
+    def canonical(n: Column) -> Column:
+        y, m, d = (F.get(n, i) for i in range(3))
+        gregorian = F.when(y <= 9999 - 1911, y) + 1911
+        real = F.format_string("%04d-%02d-%02d", gregorian, m, d).try_cast("date").isNotNull()
+        return F.when(real, F.format_string("%d/%02d/%02d", y, m, d))
+
+    # As an element of an array the numbers are read once, not wherever the rule names them.
+    return F.get(F.transform(F.array(numbers), canonical), 0)
 
 
 def clean_category(x: Column) -> Column:
@@ -115,9 +103,9 @@ def clean_name(x: Column) -> Column:
     A three-space rule that followed the double-space rule could never fire, so it
     is left out.
     """
-    out = x
-    for search, repl in NAME_REPLACEMENTS:
-        out = F.replace(out, F.lit(search), F.lit(repl))
+    out = F.translate(x, *NAME_CHARACTERS)
+    for search in NAME_HYPHENS:
+        out = F.replace(out, F.lit(search), F.lit("-"))
     return F.when(x != "", out)
 
 

@@ -54,8 +54,7 @@ def epoch_text_to_time(text: Column, tz: str = "UTC") -> Column:
     Blank means the epoch itself. The text must already be validated as digits.
     Seconds beyond the range of timestamps (year 294247) give NULL.
     """
-    trimmed = F.btrim(text, F.lit(" "))
-    secs = F.when(trimmed == "", F.lit(0).cast("long")).otherwise(trimmed.try_cast("long"))
+    secs = F.concat(F.lit("0"), F.btrim(text, F.lit(" "))).try_cast("long")
     utc = F.when(
         secs <= MAX_EPOCH_SECONDS,
         F.timestamp_add("SECOND", secs, F.lit(EPOCH).cast("timestamp_ntz")),

@@ -15,27 +15,18 @@ from pyspark.sql import functions as F
 from crowdledger.functions import cleaning
 from crowdledger.functions.dates import epoch_text_to_time
 
-KEY_COLUMNS = ("page", "row", "col", "user_id")
 SUBMISSION_COLUMNS = ["txn_no", "page", "row", "col", "ans", "original_ans", "user_id", "time"]
 
 
-def _trim_spaces(c: Column) -> Column:
-    return F.btrim(c, F.lit(" "))
-
-
-def _digits(c: Column) -> Column:
-    return _trim_spaces(c).rlike(r"^[0-9]+\z")
-
-
 def accepted_condition() -> Column:
     """True for a loadable row: every key is a run of ASCII digits after trimming
-    spaces, and the time is blank or such a run. NULLs are rejected."""
-    ok = F.lit(True)
-    for name in KEY_COLUMNS:
-        ok = ok & _digits(F.col(name))
-    time = _trim_spaces(F.col("time"))
-    ok = ok & ((time == "") | time.rlike(r"^[0-9]+\z"))
-    return F.coalesce(ok, F.lit(False))
+    spaces, and the time is blank or such a run. NULLs are rejected.
+
+    One pattern checks all fields of a row, joined by a character that no good field holds.
+    """
+    slash = F.lit("/")
+    fields = F.concat("page", slash, "row", slash, "col", slash, "user_id", slash, "time")
+    return F.coalesce(fields.rlike(r"^( *[0-9]+ */){4} *[0-9]* *\z"), F.lit(False))
 
 
 def quarantine_rows(raw: DataFrame) -> DataFrame:
@@ -100,11 +91,11 @@ def classify_rows(
         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)).alias("outcome"),
         "_ok",
         F.col("seq").alias("txn_no"),
-        guard(_trim_spaces(F.col("page")).try_cast("long")).alias("page"),
-        guard(_trim_spaces(F.col("row")).try_cast("long")).alias("row"),
-        guard(_trim_spaces(F.col("col")).try_cast("long")).alias("col"),
+        guard(F.col("page").try_cast("long")).alias("page"),
+        guard(F.col("row").try_cast("long")).alias("row"),
+        guard(F.col("col").try_cast("long")).alias("col"),
         guard(cleaning.original_answer(F.col("ans"))).alias("original_ans"),
-        guard(_trim_spaces(F.col("user_id")).try_cast("long")).alias("user_id"),
+        guard(F.col("user_id").try_cast("long")).alias("user_id"),
         guard(epoch_text_to_time(F.col("time"), tz)).alias("time"),
         *[F.when(~ok, F.col(c)).alias(f"raw_{c}") for c in RAW_KEY_COLUMNS],
     ).withColumn("_norm", cleaning.normalize_answer(F.col("original_ans")))
