@@ -60,8 +60,8 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned submissions as a stage table: validation and voting read them in
-    several branches, and the stored copy keeps cleaning to one pass."""
+    """Cleaned submissions as a stage table: validation reads them in several
+    branches, and the stored copy keeps cleaning to one pass."""
     return stored(ingest.clean_submissions(_raw(spark, data_dir)))
 
 
@@ -287,7 +287,7 @@ def plurality_winners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     res = _v4(spark, data_dir)
-    return voting.grade_votes(res.votes, res.winners)
+    return voting.grade_votes(res.decided_votes)
 
 
 def plurality_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,14 +323,14 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def undecided_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     res = _v4(spark, data_dir)
-    return tiebreak.undecided_votes(res.votes, res.winners).select(
+    return tiebreak.undecided_votes(res.decided_votes).select(
         "page", "row", "col", "user_id", "ans", "txn_no"
     )
 
 
 def weight_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     res = _v4(spark, data_dir)
-    return tiebreak.weight_votes(tiebreak.undecided_votes(res.votes, res.winners), res.user_info)
+    return tiebreak.weight_votes(tiebreak.undecided_votes(res.decided_votes), res.user_info)
 
 
 def score_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +339,7 @@ def score_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_answers_ln(spark: SparkSession, data_dir: str) -> DataFrame:
     res = _v4(spark, data_dir)
-    weighted = tiebreak.weight_votes(tiebreak.undecided_votes(res.votes, res.winners), res.user_info)
+    weighted = tiebreak.weight_votes(tiebreak.undecided_votes(res.decided_votes), res.user_info)
     return tiebreak.score_answers(weighted, log="ln")
 
 
@@ -389,15 +389,15 @@ def consensus_v4(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consensus_v3(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consensus(_submissions(spark, data_dir), profile="v3").cells
+    return consensus(_cleaned(spark, data_dir), profile="v3").cells
 
 
 def consensus_v2(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consensus(_submissions(spark, data_dir), profile="v2").cells
+    return consensus(_cleaned(spark, data_dir), profile="v2").cells
 
 
 def consensus_v1(spark: SparkSession, data_dir: str) -> DataFrame:
-    return consensus(_submissions(spark, data_dir), profile="v1").cells
+    return consensus(_cleaned(spark, data_dir), profile="v1").cells
 
 
 def revote_after_late_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,26 +64,18 @@ def user_accuracy(activity: DataFrame, correct: DataFrame) -> DataFrame:
     )
 
 
-def contributor_stats(voters: DataFrame, summary: DataFrame, invalid_votes: bool = True) -> DataFrame:
-    """Activity, accuracy and work time per contributor in one pass over the
-    per-(cell, contributor) table of ``voting.voter_table``.
-
-    Each row is joined with its cell's plurality winner, then one aggregation per
-    contributor counts submissions, valid and invalid votes and agreeing votes, and
-    takes the first and last submission time. The same figures as
-    ``user_accuracy`` and ``user_work_time`` (without ``invalid_votes`` a
-    contributor has no vote on a cell whose answers were all invalid).
+def contributor_stats(votes: DataFrame) -> DataFrame:
+    """Activity, accuracy and work time per contributor in one aggregation over
+    ``voting.decided_votes``, which know whether they agree with their cell's winner.
+    The same figures as ``user_accuracy`` and ``user_work_time``.
     """
-    ans = F.col("_v.ans")
-    has_vote = F.lit(True) if invalid_votes else F.col("_v").isNotNull()
-    joined = voters.join(summary.select(*CELL, "winner"), CELL, "left")
-    per_user = joined.groupBy("user_id").agg(
+    per_user = votes.groupBy("user_id").agg(
         F.sum("n_inputs").cast("long").alias("input_cnt"),
-        F.count_if(has_vote & ans.isNotNull()).alias("valid_input_cnt"),
-        F.count_if(has_vote & ans.isNull()).alias("odd_input_cnt"),
-        F.count_if(has_vote & (ans == F.col("winner"))).alias("correct_cnt"),
-        F.min("first_time").alias("_first"),
-        F.max("last_time").alias("_last"),
+        F.count("ans").alias("valid_input_cnt"),
+        F.count_if(F.col("has_vote") & F.col("ans").isNull()).alias("odd_input_cnt"),
+        F.count_if("correct").alias("correct_cnt"),
+        F.min(F.coalesce("first_time", "time")).alias("_first"),
+        F.max(F.coalesce("last_time", "time")).alias("_last"),
     )
     rate = F.when(F.col("valid_input_cnt") == 0, F.lit(-1.0)).otherwise(
         F.col("correct_cnt").cast("double") / F.col("valid_input_cnt").cast("double")

@@ -18,8 +18,11 @@ from crowdledger.schemas import CELL
 SCORE_DECIMALS = 9
 
 
-def undecided_votes(votes: DataFrame, winners: DataFrame) -> DataFrame:
-    """Votes (valid and invalid) on cells without a plurality winner."""
+def undecided_votes(votes: DataFrame, winners: DataFrame | None = None) -> DataFrame:
+    """Votes (valid and invalid) on cells without a plurality winner. Without ``winners``, ``votes``
+    are ``voting.decided_votes``, which know whether their cell has one."""
+    if winners is None:
+        return votes.where("has_vote AND NOT decided")
     return votes.join(winners.select(*CELL), CELL, "left_anti")
 
 
@@ -110,22 +113,21 @@ def threshold_winners(scores: DataFrame, min_rate: float = 0.8, nulls_first: boo
     )
 
 
-def resolve_cells(cells: DataFrame | None, summary: DataFrame, weighted: DataFrame) -> DataFrame:
+def resolve_cells(summary: DataFrame, weighted: DataFrame) -> DataFrame:
     """One row per cell (one per tied answer where the weighted step keeps ties):
     plurality decision (type 1), else weighted decision (type 2), else undecided
     (type 0), with ratio and counts.
 
     ``vote_cnt`` counts all votes for types 0 and 1 but only the winner's
     supporters for type 2; ``vote_correct_cnt`` is 0 unless the type is 1;
-    ``vote_error_cnt`` is always the cell's invalid votes. ``cells`` lists every
-    cell to decide; ``None`` means the cells of ``summary`` (every cell has a vote).
+    ``vote_error_cnt`` is always the cell's invalid votes. Only cells without a
+    plurality winner are joined with the weighted decisions.
     """
     w = weighted.select(
         *CELL, F.col("ans").alias("_w_ans"), F.col("guess_rate").alias("_w_rate"), F.col("vote_cnt").alias("_w_cnt")
     )
-    base = summary if cells is None else cells.select(*CELL).join(summary, CELL, "left")
-    joined = base.join(w, CELL, "left")
     plural = F.col("winner").isNotNull()
+    joined = summary.where(~plural).join(w, CELL, "left").unionByName(summary.where(plural), allowMissingColumns=True)
     weighted_win = F.col("_w_ans").isNotNull()
     return joined.select(
         *CELL,

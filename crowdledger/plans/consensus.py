@@ -14,14 +14,12 @@ NULL weighted score        ignored  ignored  blocks      can win
 weighted tie               all win  all win  all win     undecided
 =========================  =======  =======  ==========  ==========
 
-Stages and their shuffles: the submissions are read once, in one aggregation
-keyed by (cell, contributor) that yields each vote plus the contributor's
-submission count and first and last times on that cell. That table feeds the
-tally, grading, activity, work time and tie-break branches, so it is
-materialized once (a Parquet stage table by default) and every branch reads the
-stored copy. The tally and every per-cell figure are keyed by cell, contributor
-tables by contributor. The contributor table is small and is materialized the
-same way before the tie-break reads it.
+Stages and their shuffles: the submissions are shuffled once, by cell. The same
+stage finds each contributor's vote, the cell's plurality decision and whether the
+vote agrees with it, and stores them as one table (Parquet by default) that every
+later step reads: cells and undecided votes are filters of it, contributor figures
+one aggregation. Only votes on undecided cells are joined with the contributor
+table, which is small and stored the same way.
 """
 
 from __future__ import annotations
@@ -57,6 +55,7 @@ PROFILES = {
 @dataclass
 class ConsensusResult:
     validated: DataFrame
+    decided_votes: DataFrame
     votes: DataFrame
     summary: DataFrame
     winners: DataFrame
@@ -77,9 +76,8 @@ def consensus(
     """Run the voting job under ``profile``.
 
     ``materialize(df, name)`` stores an intermediate that several branches read
-    (``voters``, the per-(cell, contributor) table behind the votes; ``summary``,
-    one row per cell; ``stats`` and ``user_info``, one row per contributor) and returns the stored copy; pass ``None``
-    to keep the whole job one lazy plan.
+    (``votes``, one row per cell and contributor with the cell's decision; ``stats`` and ``user_info``, one
+    row per contributor) and returns the stored copy; pass ``None`` to keep the whole job one lazy plan.
     """
     prof = PROFILES[profile] if isinstance(profile, str) else profile
     store = materialize or (lambda df, name: df)
@@ -91,20 +89,17 @@ def consensus(
     else:
         validated = submissions.select(*validation.SUBMISSION_COLUMNS)
 
-    # The only pass over the submissions: one row per (cell, contributor).
-    voters = store(voting.voter_table(validated), "voters")
-    votes = voting.votes_from_voters(voters, invalid_votes=prof.invalid_votes)
-    tally = voting.answer_tally(votes)
-    # One row per cell; read by the decisions and by the undecided-vote filter.
-    summary = store(voting.cell_summary(tally, min_votes=prof.min_votes), "summary")
+    voters = voting.voter_table(validated)
+    decided = store(voting.decided_votes(voters, prof.invalid_votes, prof.min_votes), "votes")
+    votes = decided.where("has_vote").select(*voting.VOTE_COLUMNS)
+    summary = voting.decided_cells(decided)
     winners = voting.plurality_winners(summary)
 
-    # Activity, accuracy and work time in one pass over the voter table.
     # Ranking reads the figures twice.
-    stats = store(reliability.contributor_stats(voters, summary, invalid_votes=prof.invalid_votes), "stats")
+    stats = store(reliability.contributor_stats(decided), "stats")
     user_info = store(reliability.rank_users(stats), "user_info")
 
-    undecided = tiebreak.undecided_votes(votes, winners)
+    undecided = tiebreak.undecided_votes(decided)
     scores = tiebreak.score_answers(tiebreak.weight_votes(undecided, user_info), log=log)
     if prof.keep_tied_weighted:
         weighted = tiebreak.threshold_winners(
@@ -116,8 +111,5 @@ def consensus(
         if prof.min_rate is not None:
             weighted = weighted.where(weighted["guess_rate"] >= prof.min_rate)
 
-    # Without invalid votes a cell whose answers are all invalid has no vote, so the
-    # cell list must come from the submissions.
-    all_cells = None if prof.invalid_votes else voting.distinct_cells(validated)
-    cells = tiebreak.resolve_cells(all_cells, summary, weighted)
-    return ConsensusResult(validated, votes, summary, winners, user_info, scores, weighted, cells)
+    cells = tiebreak.resolve_cells(summary, weighted)
+    return ConsensusResult(validated, decided, votes, summary, winners, user_info, scores, weighted, cells)
