@@ -34,7 +34,9 @@ def pivot_cells(cells: DataFrame) -> DataFrame:
     for n in FIELDS:
         aggs.append(F.max(F.when(F.col("col") == n, F.col("winner_ratio"))).alias(f"ratio_{n}"))
     aggs.append(F.max(F.col("col") == 9).alias("_has_9"))
-    wide = body.groupBy("page", "row").agg(*aggs)
+    # Dealt by record first: the cells are then sorted once, not before and after the shuffle.
+    needed = body.select("page", "row", "col", "ans", "winner_ratio").repartition("page", "row")
+    wide = needed.groupBy("page", "row").agg(*aggs)
     return wide.where(F.col("_has_9")).drop("_has_9")
 
 
