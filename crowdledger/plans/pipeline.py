@@ -32,6 +32,7 @@ from crowdledger import schemas
 from crowdledger.functions.cleaning import INVALID_MARKER
 from crowdledger.operators import dimensions, ingest, ledger, reports
 from crowdledger.plans.consensus import ConsensusResult, consensus
+from crowdledger.session import session_setting
 from crowdledger.sources import sinks, tables
 from crowdledger.sources.csv_records import FIELDS, RECORDS, split_records
 from crowdledger.stage_tables import TableSet, stored
@@ -43,13 +44,15 @@ def write_batch(df: DataFrame, path: str, batch: str, replace_table: bool = Fals
     """Write ``df`` as batch ``batch`` of the table at ``path`` (further split into
     folders by the ``by`` columns): replacing only that batch, or with
     ``replace_table`` the whole table."""
-    (
-        df.withColumn("batch", F.lit(batch))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_table else "dynamic")
-        .partitionBy("batch", *(by or []))
-        .parquet(path)
-    )
+    # A task keeps a file open per folder, instead of sorting all its rows by folder first.
+    with session_setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "8"):
+        (
+            df.withColumn("batch", F.lit(batch))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static" if replace_table else "dynamic")
+            .partitionBy("batch", *(by or []))
+            .parquet(path)
+        )
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType, exclude: str | None = None) -> DataFrame:
@@ -69,8 +72,7 @@ def loads_schema() -> StructType:
 
 def write_load(classified: DataFrame, root: str, batch: str, replace_table: bool = False) -> None:
     """Store ``ingest.classify_rows`` output as batch ``batch`` of the load table."""
-    ordered = classified.sortWithinPartitions("outcome", "page", "row", "col")
-    write_batch(ordered, f"{root}/loads", batch, replace_table=replace_table, by=["outcome"])
+    write_batch(classified, f"{root}/loads", batch, replace_table=replace_table, by=["outcome"])
 
 
 def stored_loads(spark: SparkSession, root: str, exclude: str | None = None) -> DataFrame:
@@ -189,9 +191,9 @@ def publish_consensus(
     """Run the voting job, replace the votes, user_info and cells tables, and
     export cells, votes, contributors, the re-entry queue and the histogram."""
     result = consensus(submissions, page_dim, profile=profile)
-    result.votes = sinks.publish_table(result.votes, f"{root}/votes", sort_within=["page", "row", "col"])
+    result.votes = sinks.publish_table(result.votes, f"{root}/votes")
     result.user_info = sinks.publish_table(result.user_info, f"{root}/user_info")
-    result.cells = sinks.publish_table(result.cells, f"{root}/cells", sort_within=["page", "row", "col"])
+    result.cells = sinks.publish_table(result.cells, f"{root}/cells")
     exports = f"{root}/exports"
     sinks.export_csv(result.cells, f"{exports}/cells", single_file=False)
     sinks.export_csv(votes_export_rows(result.votes), f"{exports}/votes", single_file=False)
