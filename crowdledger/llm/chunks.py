@@ -7,6 +7,8 @@ hash that very many texts hold costs a range no more than one row's share per ch
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,13 +32,23 @@ def range_bits(hashes: int, most: int = 1_000_000) -> int:
     return int(hashes // most).bit_length()
 
 
+def _text_column(table: pa.Table) -> pa.Array:
+    column = table["_text"].combine_chunks()
+    return column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+
+
 def chunk_texts(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and offsets of a chunk's texts."""
-    column = table["_text"].combine_chunks()
-    _, _, data, offsets = next(text_slices(column.chunk(0) if isinstance(column, pa.ChunkedArray) else column, limit=1 << 62))
+    _, _, data, offsets = next(text_slices(_text_column(table), limit=1 << 62))
     return data, offsets
 
 
+def chunk_parts(table: pa.Table, part_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes and offsets of a chunk's texts, in parts of about ``part_bytes``."""
+    for _, _, data, offsets in text_slices(_text_column(table), limit=part_bytes):
+        yield data, offsets
+
+
 def ranges_of(keys: np.ndarray, bits: int) -> list[tuple[int, int, int]]:
     """(range, begin, end) for every range with any of the sorted ``keys``."""
     ranges = keys >> np.uint64(64 - bits) if bits else np.zeros(len(keys), dtype=np.uint64)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdledger.llm.byte_contexts import BackoffModel, mask, packed_contexts
-from crowdledger.llm.chunks import chunk_texts, deal, range_bits, ranges_of
+from crowdledger.llm.chunks import chunk_parts, deal, range_bits, ranges_of
 from crowdledger.llm.text_arrays import distinct, lower_ascii, mix, span_hashes, text_slices, word_spans
 from crowdledger.session import checkpoint_dir
 
@@ -36,6 +36,8 @@ SAMPLE_BYTES = 4_000_000
 LOG_STEPS = 4096
 # The more text a chunk has, the more of its contexts repeat, and the less it asks.
 TREE_CHUNK_BYTES = 5_000_000
+# A chunk's texts are split into words and contexts in parts of this size, as that takes many times their bytes.
+PART_BYTES = 500_000
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -229,13 +231,54 @@ def _tell(asked: pa.Table) -> pa.Table:
     })
 
 
-def _words(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A chunk's lower-cased bytes with offsets, and its tokens with theirs: words, then an end (0)."""
-    data, offsets = chunk_texts(table)
-    data = lower_ascii(data)
-    starts, ends, first = word_spans(data, offsets)
-    tokens = np.insert(span_hashes(data, starts, ends), first[1:], np.uint64(0))
-    return data, offsets, tokens, first + np.arange(len(first))
+def read_chunk(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A chunk's tokens, which are each text's words and an end (0), with the number of every text's;
+    and its turned contexts with a byte, with the number of every text's."""
+    tokens, n_tokens, turned, n_bytes = [], [], [], []
+    for data, offsets in chunk_parts(table, PART_BYTES):
+        data = lower_ascii(data)
+        starts, ends, first = word_spans(data, offsets)
+        tokens.append(np.insert(span_hashes(data, starts, ends), first[1:], np.uint64(0)))
+        n_tokens.append(np.diff(first) + 1)
+        contexts, bounds, _ = packed_contexts(data, offsets, LONGEST)
+        turned.append(_turn(contexts))
+        n_bytes.append(np.diff(bounds))
+    return np.concatenate(tokens), np.concatenate(n_tokens), np.concatenate(turned), np.concatenate(n_bytes)
+
+
+def by_newest(turned: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of ``turned`` grams for one newest byte after the other. What is found in this order is in
+    order as a whole, and sorting needs room for one byte's grams only."""
+    newest = (turned >> np.uint64(56)).astype(np.uint8)
+    order = np.argsort(newest, kind="stable").astype(np.uint32 if len(turned) < 1 << 32 else np.int64)
+    ends = np.cumsum(np.bincount(newest, minlength=256))
+    for begin, end in zip([0, *ends[:-1]], ends):
+        if begin < end:
+            yield order[begin:end]
+
+
+def places(turned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in order, and each one's place among them."""
+    found, size, place = [turned[:0]], 0, np.empty(len(turned), dtype=np.uint32 if len(turned) < 1 << 32 else np.int64)
+    for rows in by_newest(turned):
+        grams, _, at = distinct(turned[rows])
+        place[rows] = at + size
+        found.append(grams)
+        size += len(grams)
+    return np.concatenate(found), place
+
+
+def _learned(turned: np.ndarray, learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams in order, and how many of each stand where ``learn`` holds."""
+    found, counts = [turned[:0]], [np.empty(0, dtype=np.int64)]
+    for rows in by_newest(turned):
+        # With counts, numpy sorts instead of hashing, which is faster here.
+        own = turned[rows]
+        grams, (seen, n) = np.unique(own, return_counts=True)[0], np.unique(own[learn[rows]], return_counts=True)
+        found.append(grams)
+        counts.append(np.zeros(len(grams), dtype=np.int64))
+        counts[-1][np.searchsorted(grams, seen)] = n
+    return np.concatenate(found), np.concatenate(counts)
 
 
 def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", least_count: int = LEAST_COUNT, least_divergence: float = LEAST_DIVERGENCE) -> DataFrame:
@@ -256,46 +299,46 @@ def text_log_probabilities(docs: DataFrame, learn: Column, text: str = "text", l
     shared = docs.sparkSession.sparkContext.broadcast((common, grow_tree(count_common(texts, common), least_count, least_divergence)))
 
     def ask(table: pa.Table) -> pa.Table:
-        data, offsets, tokens, first = _words(table)
+        tokens, n_tokens, turned, n_bytes = read_chunk(table)
         learns, chunk = table["_learn"].to_numpy().astype(float), table["_chunk"][0].as_py()
-        contexts, bounds, _ = packed_contexts(data, offsets, LONGEST)
-        turned = _turn(contexts)
-        grams = np.unique(turned, return_counts=True)[0]
-        seen, n = np.unique(turned[np.repeat(learns > 0, np.diff(bounds))], return_counts=True)
-        counts = np.zeros(len(grams), dtype=np.int64)
-        counts[np.searchsorted(grams, seen)] = n
-        return pa.concat_tables([_ask(chunk, tokens, np.repeat(learns, np.diff(first)), bits), _ask_tree(chunk, grams, counts, shared.value[0], tree_bits)])
+        words = _ask(chunk, tokens, np.repeat(learns, n_tokens), bits)
+        return pa.concat_tables([words, _ask_tree(chunk, *_learned(turned, np.repeat(learns > 0, n_bytes)), shared.value[0], tree_bits)])
 
     def tell(asked: pa.Table) -> pa.Table:
         if asked["range"][0].as_py() >= 0:
             return _tell(asked)
         grams = [_unpack(x, np.uint64) for x in asked["words"]]
-        keys, _, place = distinct(np.concatenate(grams))
-        counts = np.bincount(place, weights=np.concatenate([_unpack(x, np.uint32) for x in asked["counts"]]), minlength=len(keys))
-        logs = grow_below(_turn_back(keys), counts, *shared.value, least_count, least_divergence)
-        logs = np.minimum(np.round(logs * -LOG_STEPS), 65535).astype(np.uint16)[place]
         ends, none = np.cumsum([len(g) for g in grams]), pa.array([0] * len(grams))
-        told = pa.array([_pack(logs[b - len(g) : b]) for g, b in zip(grams, ends)], pa.binary())
+        starts = [0, *ends[:-1]]
+        keys, place = places(np.concatenate(grams))
+        del grams
+        counts = np.zeros(len(keys))
+        for a, b, n in zip(starts, ends, asked["counts"]):
+            # A chunk asks for each gram once.
+            counts[place[a:b]] += _unpack(n, np.uint32)
+        logs = grow_below(_turn_back(keys), counts, *shared.value, least_count, least_divergence)
+        logs = np.minimum(np.round(logs * -LOG_STEPS), 65535).astype(np.uint16)
+        told = pa.array([_pack(logs[place[a:b]]) for a, b in zip(starts, ends)], pa.binary())
         return pa.table({"range": asked["range"], "chunk": asked["chunk"], "counts": told, "tokens": none, "different": none})
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         if not table.num_rows:
             return table.select(names).append_column("n_tokens", pa.array([], pa.int64())).append_column("n_known", pa.array([], pa.int64())).append_column("_sum", pa.array([], pa.float64())).append_column("score", pa.array([], pa.float64()))
-        data, offsets, tokens, first = _words(table)
+        tokens, n_tokens, turned, n_bytes = read_chunk(table)
         keys, _, place = distinct(tokens)
         told = dict(zip(replies["range"].to_pylist(), replies["counts"]))
         counts = np.concatenate([np.frombuffer(told[k].as_buffer(), dtype=np.int64) for k, _, _ in ranges_of(keys, bits)])[place]
-        contexts, bounds, _ = packed_contexts(data, offsets, LONGEST)
-        grams, _, spot = distinct(_turn(contexts))
+        grams, spot = places(turned)
+        del turned
         order, parts = _by_range(grams, shared.value[0], tree_bits)
         logs = np.empty(len(grams))
         logs[order] = np.concatenate([_unpack(told[k], np.uint16) for k, _, _ in parts]) / -LOG_STEPS
-        spelled = np.add.reduceat(logs[spot], bounds[:-1])
+        first = np.cumsum(n_tokens) - n_tokens
         return (
-            table.select(names).append_column("n_tokens", pa.array(np.diff(first).astype(np.int64)))
-            .append_column("n_known", pa.array(np.add.reduceat((counts > 0).astype(np.int64), first[:-1])))
-            .append_column("_sum", pa.array(np.add.reduceat(np.log10(counts + 0.5), first[:-1])))
-            .append_column("score", pa.array(spelled))
+            table.select(names).append_column("n_tokens", pa.array(n_tokens.astype(np.int64)))
+            .append_column("n_known", pa.array(np.add.reduceat((counts > 0).astype(np.int64), first)))
+            .append_column("_sum", pa.array(np.add.reduceat(np.log10(counts + 0.5), first)))
+            .append_column("score", pa.array(np.add.reduceat(logs[spot], np.cumsum(n_bytes) - n_bytes)))
         )
 
     by_chunk = dealt.groupBy("_chunk")
