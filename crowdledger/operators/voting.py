@@ -24,6 +24,8 @@ from crowdledger.schemas import CELL
 
 VOTER = CELL + ["user_id"]
 VOTE_COLUMNS = ["page", "row", "col", "user_id", "ans", "original_ans", "txn_no", "time"]
+# Submissions that a task should sort by cell at most; it needs some 200 MB for them.
+ROWS_PER_TASK = 500_000
 
 
 def distinct_cells(submissions: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def latest_submissions(validated: DataFrame) -> DataFrame:
     return latest.select(*VOTER, "_v.*").select(*VOTE_COLUMNS)
 
 
-def voter_table(validated: DataFrame) -> DataFrame:
+def voter_table(validated: DataFrame, rows: int = 0) -> DataFrame:
     """One row per (cell, contributor) with everything later stages need from the
     submissions, so they are read once.
 
@@ -59,9 +61,15 @@ def voter_table(validated: DataFrame) -> DataFrame:
     which is unique, so a plain ``max`` picks the row. Rows are dealt by cell first: few
     contributors answer a cell twice, so aggregating before the shuffle would sort
     all submissions once more and save nothing.
+
+    ``rows`` is the number of submissions, if known. Where the session's shuffle partitions would be
+    too large to sort in memory, there are more of them, so that tasks do not spill.
     """
     latest = F.struct("txn_no", "ans", "original_ans", "time")
-    return validated.repartition(*CELL).groupBy(*VOTER).agg(
+    tasks = -(-rows // ROWS_PER_TASK)
+    usual = int(validated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = validated.repartition(tasks, *CELL) if tasks > usual else validated.repartition(*CELL)
+    return dealt.groupBy(*VOTER).agg(
         F.max(F.when(F.col("ans").isNotNull(), latest)).alias("_v"),
         F.max(latest).alias("_l"),
         F.count(F.lit(1)).alias("n_inputs"),

@@ -89,7 +89,8 @@ def consensus(
     else:
         validated = submissions.select(*validation.SUBMISSION_COLUMNS)
 
-    voters = voting.voter_table(validated)
+    # Counting reads no answers, so they are not cleaned for it.
+    voters = voting.voter_table(validated, rows=submissions.count() if materialize else 0)
     decided = store(voting.decided_votes(voters, prof.invalid_votes, prof.min_votes), "votes")
     votes = decided.where("has_vote").select(*voting.VOTE_COLUMNS)
     summary = voting.decided_cells(decided)

@@ -36,3 +36,11 @@ def test_votes_are_shuffled_once(spark):
     consensus(submissions_frame(spark, ROWS), profile="v3", materialize=keep)
     by_cell = [line for line in plans["stats"].splitlines() if "hashpartitioning(" + CELL[0] in line]
     assert len(by_cell) == 1
+
+
+def test_many_submissions_are_dealt_over_more_tasks(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    submissions = submissions_frame(spark, ROWS)
+    voters = voting.voter_table(submissions, rows=(usual + 3) * voting.ROWS_PER_TASK)
+    assert voters.rdd.getNumPartitions() == usual + 3
+    assert sorted(map(str, voters.collect())) == sorted(map(str, voting.voter_table(submissions).collect()))
