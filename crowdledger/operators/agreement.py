@@ -67,10 +67,11 @@ def shared_errors(graded: DataFrame, busy: int = 200) -> DataFrame:
     pair = ["user_a", "user_b"]
     same = _pairs(valid.where("correct_ind = 0"), [*CELL, "ans"], busy).groupBy(*pair).agg(F.count("*").alias("same_error_cnt"))
     same = stored(same)
-    crowded = valid.groupBy(*CELL).agg(F.count("*").alias("_n")).where(F.col("_n") > busy).select(*CELL)
-    votes = valid.select(*CELL, "user_id")
-    usual = _pairs(votes.join(crowded, CELL, "left_anti"), CELL, busy).groupBy(*pair).agg(F.count("*").alias("_both"))
-    many = votes.join(crowded, CELL, "left_semi")
+    votes = valid.select(*CELL, "user_id", F.count("*").over(Window.partitionBy(*CELL)).alias("_n"))
+    # The votes on a cell lie together by now, so its pairs are made there without another shuffle.
+    few, many = (votes.where(size).drop("_n") for size in (F.col("_n") <= busy, F.col("_n") > busy))
+    met_on_few = few.withColumnRenamed("user_id", "user_a").join(few.withColumnRenamed("user_id", "user_b"), CELL).where("user_a < user_b")
+    usual = met_on_few.groupBy(*pair).agg(F.count("*").alias("_both"))
     met = (
         same.select(*pair)
         .join(many.withColumnRenamed("user_id", "user_a"), "user_a")

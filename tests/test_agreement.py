@@ -9,6 +9,7 @@ from itertools import combinations
 import pytest
 
 from crowdledger.operators.agreement import field_agreement, shared_errors
+from crowdledger.session import session_setting
 
 VOTES = "page long, row long, col long, user_id long, ans string"
 
@@ -42,3 +43,11 @@ def test_shared_errors_match_all_pairs(spark, busy):
     found = shared_errors(spark.createDataFrame(rows, f"{VOTES}, correct_ind int"), busy=busy).collect()
     assert {(r.user_a, r.user_b): (r.same_error_cnt, r.both_cnt) for r in found} == {k: (n, both[k]) for k, n in same.items() if n}
     assert len({(r.user_a, r.user_b) for r in found}) == len(found)
+
+
+def test_pairs_of_usual_cells_are_made_where_the_votes_lie(spark):
+    votes = spark.createDataFrame([(1, 1, 4, 1, "x", 0), (1, 1, 4, 2, "x", 0), (1, 1, 4, 3, "y", 1)], f"{VOTES}, correct_ind int")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plan = shared_errors(votes)._jdf.queryExecution().executedPlan().toString()
+    # Parts of a cell are dealt over tasks only where a mistake is shared by very many.
+    assert "hashpartitioning(page" in plan and "_part" not in plan
