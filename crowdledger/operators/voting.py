@@ -68,8 +68,10 @@ def voter_table(validated: DataFrame, rows: int = 0) -> DataFrame:
     latest = F.struct("txn_no", "ans", "original_ans", "time")
     tasks = -(-rows // ROWS_PER_TASK)
     usual = int(validated.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = validated.repartition(tasks, *CELL) if tasks > usual else validated.repartition(*CELL)
-    return dealt.groupBy(*VOTER).agg(
+    # Cleaning changes few answers, so the original is sent only where it differs. It is never NULL.
+    sent = validated.withColumn("original_ans", F.nullif("original_ans", "ans"))
+    dealt = sent.repartition(tasks, *CELL) if tasks > usual else sent.repartition(*CELL)
+    return dealt.withColumn("original_ans", F.coalesce("original_ans", "ans")).groupBy(*VOTER).agg(
         F.max(F.when(F.col("ans").isNotNull(), latest)).alias("_v"),
         F.max(latest).alias("_l"),
         F.count(F.lit(1)).alias("n_inputs"),

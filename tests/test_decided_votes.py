@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from crowdledger.operators import voting
 from crowdledger.plans.consensus import consensus
@@ -44,3 +45,11 @@ def test_many_submissions_are_dealt_over_more_tasks(spark):
     voters = voting.voter_table(submissions, rows=(usual + 3) * voting.ROWS_PER_TASK)
     assert voters.rdd.getNumPartitions() == usual + 3
     assert sorted(map(str, voters.collect())) == sorted(map(str, voting.voter_table(submissions).collect()))
+
+
+def test_original_answers_are_sent_only_where_cleaning_changed_them(spark):
+    submissions = submissions_frame(spark, ROWS[:4]).withColumn("original_ans", F.expr("CASE txn_no WHEN 2 THEN 'x?' WHEN 4 THEN '??' ELSE ans END"))
+    voters = voting.voter_table(submissions)
+    sent = voters._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "null else original_ans" in sent
+    assert {r.user_id: r.original for r in voters.select("user_id", F.col("_l.original_ans").alias("original")).collect()} == {1: "x", 2: "x?", 3: "y", 4: "??"}
